@@ -46,3 +46,34 @@ def use_utc(spark: SparkSession) -> None:
     instant-to-wall-time casts free of daylight-saving surprises.
     """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+_shipped: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by executor-side Python workers.
+
+    Operators that run Python on the executors (``mapInPandas``) call this
+    once per application: the package is zipped on the driver and added with
+    ``SparkContext.addPyFile``, which distributes it to every executor. On a
+    cluster where the package is installed on the executors this is harmless.
+    """
+    import os
+    import zipfile
+
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _shipped:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    archive = os.path.join(tempfile.mkdtemp(prefix="malltide-pkg-"), "malltide.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _dirs, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    rel = os.path.relpath(full, os.path.dirname(package_dir))
+                    zf.write(full, rel)
+    sc.addPyFile(archive)
+    _shipped.add(app)
