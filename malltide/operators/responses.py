@@ -25,29 +25,30 @@ def attempt_order() -> Column:
     return F.struct(F.col("attempt"), F.col("requested_at"), F.col("request_id"))
 
 
-def first_decisive(rows: DataFrame, key: str, max_attempts: int, value: Column) -> DataFrame:
-    """Per key, ``value`` of the first attempt that was not throttled (HTTP 429).
-
-    A key whose first ``max_attempts`` attempts were all throttled, or that has
-    no unthrottled attempt, gets no row. Computed with aggregations only (no
-    per-key window), so a key with very many attempts is combined map-side.
+def first_decisive(rows: DataFrame, key: str, kinds: dict[str, str], max_attempts: int,
+                   value: Column) -> DataFrame:
+    """Per key, ``value`` of the first unthrottled attempt of each kind of request.
+
+    ``kinds`` maps an output column to an ``endpoint`` value. For each key and
+    endpoint the attempts are ordered; the first one that was not throttled
+    (HTTP 429) decides, unless ``max_attempts`` throttled attempts came before
+    it. A kind without a deciding attempt is null. One window per key keeps
+    running counts over the ordered attempts (it streams, never gathering a
+    key's rows), and the aggregate that follows reuses its partitioning.
     """
+    from pyspark.sql import Window
+
+    w = Window.partitionBy(key).orderBy("endpoint", "attempt", "requested_at", "request_id") \
+        .rowsBetween(Window.unboundedPreceding, -1)
     throttled = F.coalesce(F.col("http_status") == 429, F.lit(False))
-    ordered = rows.select(key, throttled.alias("_throttled"), attempt_order().alias("_ord"),
-                          value.alias("_value"))
-    first_ok = ordered.where(~F.col("_throttled")).groupBy(key).agg(
-        F.min("_ord").alias("_first_ok"),
-        F.min_by("_value", "_ord").alias("_value"),
-    )
-    throttled_before = (
-        ordered.where(F.col("_throttled"))
-        .join(first_ok.select(key, "_first_ok"), key)
-        .where(F.col("_ord") < F.col("_first_ok"))
-        .groupBy(key)
-        .agg(F.count(F.lit(1)).alias("_n429"))
-    )
-    return (
-        first_ok.join(throttled_before, key, "left")
-        .where(F.coalesce(F.col("_n429"), F.lit(0)) < max_attempts)
-        .select(key, "_value")
-    )
+    cols = []
+    aggs = []
+    for out, endpoint in kinds.items():
+        mine = F.col("endpoint") == endpoint
+        before_429 = F.coalesce(F.sum(F.when(mine & throttled, 1)).over(w), F.lit(0))
+        before_ok = F.coalesce(F.sum(F.when(mine & ~throttled, 1)).over(w), F.lit(0))
+        decides = mine & ~throttled & (before_ok == 0) & (before_429 < max_attempts)
+        cols.append(decides.alias(f"_d_{out}"))
+        aggs.append(F.max(F.when(F.col(f"_d_{out}"), F.col("_value"))).alias(out))
+    flagged = rows.select(key, value.alias("_value"), *cols)
+    return flagged.groupBy(key).agg(*aggs)

@@ -202,16 +202,9 @@ def _get_decision(status: Column, body: Column) -> tuple[Column, Column]:
 def plate_lookups(api: DataFrame) -> DataFrame:
     """Per plate key: the deciding POST and GET responses (struct columns, may be null)."""
     rows = landed(api, "plates")
-    keys = rows.select(F.col("request_key").alias("ds_placa")).distinct()
     response = F.struct("http_status", "body", "requested_at")
-    post = first_decisive(rows.where(F.col("endpoint") == "plate_post"), "request_key",
-                          MAX_ATTEMPTS, response).withColumnRenamed("_value", "post")
-    get = first_decisive(rows.where(F.col("endpoint") == "plate_get"), "request_key",
-                         MAX_ATTEMPTS, response).withColumnRenamed("_value", "get")
-    return (
-        keys.join(post.withColumnRenamed("request_key", "ds_placa"), "ds_placa", "left")
-        .join(get.withColumnRenamed("request_key", "ds_placa"), "ds_placa", "left")
-    )
+    return first_decisive(rows, "request_key", {"post": "plate_post", "get": "plate_get"},
+                          MAX_ATTEMPTS, response).withColumnRenamed("request_key", "ds_placa")
 
 
 def classify_lookups(lookups: DataFrame) -> DataFrame:
@@ -363,18 +356,33 @@ def plate_queue_rounds(queue: DataFrame, api: DataFrame, k: int = 30, n: int = 1
                        t0: datetime = DEFAULT_LOOKUP_AT, checkpoint_every: int = 5) -> DataFrame:
     """Replay k claim-and-settle rounds, every three minutes from ``t0``.
 
-    Each round's plan builds on the previous one, so the lineage is cut with
-    ``checkpoint()`` (written to the session's shared checkpoint folder) every
-    ``checkpoint_every`` rounds to keep planning time flat and to survive lost
-    executors.
+    Round 1 runs on the whole queue: its settle step also moves every plate
+    already in progress that has an outcome. After it, no plate in progress
+    has an outcome, so later rounds change claimed plates only, and a claimed
+    plate never drops in priority. A plate claimed in round r then had fewer
+    than n unclaimed plates ahead of it, so rounds 2..k can only claim plates
+    among the first ``(k - 1) * n`` of the queue's priority order after round
+    1. Those rounds run on that bounded subset and are merged back in one
+    pass, so the full queue is read a fixed number of times however many
+    rounds are replayed. Lineage is cut with ``checkpoint()`` (the session's
+    shared checkpoint folder).
     """
+    queue = queue.select(*QUEUE_COLUMNS)
+    if k <= 0:
+        return queue
     outcomes = plate_lookup_outcomes(api).checkpoint()
-    state = queue.select(*QUEUE_COLUMNS)
-    for r in range(1, k + 1):
-        state = settle(claim_batch(state, n, t0 + timedelta(minutes=3 * (r - 1))), outcomes)
+    first = settle(claim_batch(queue, n, t0), outcomes).checkpoint()
+    if k == 1:
+        return first
+    # At most (k - 1) * n keys: bounded by the parameters.
+    reach = F.broadcast(priority_batch(first, (k - 1) * n).select("ds_placa").checkpoint())
+    state = first.join(reach, "ds_placa", "left_semi")
+    near = outcomes.join(reach, "ds_placa", "left_semi")
+    for r in range(2, k + 1):
+        state = settle(claim_batch(state, n, t0 + timedelta(minutes=3 * (r - 1))), near)
         if r % checkpoint_every == 0 and r != k:
             state = state.checkpoint()
-    return state
+    return first.join(reach, "ds_placa", "left_anti").unionByName(state)
 
 
 # ---------------------------------------------------------------- jobs over a data folder

@@ -122,7 +122,7 @@ def vehicle_fact_refresh_at(spark, root):
 
     t = Tables(spark, root)
     store = _store(spark, "vehicle-fact")
-    details = vehicle_detail_rows(t.api_responses)
+    details = vehicle_detail_rows(t.api_responses).checkpoint()
     run_vehicle_consolidation(spark, store, details)
     prices = run_vehicle_pricing(spark, store, t.vehicle_catalog).prices
     return run_vehicle_fact_refresh(spark, store, details, prices).fact

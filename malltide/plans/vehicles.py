@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from malltide.functions.plates import compact_plate, valid_plate
 from malltide.functions.values import parse_brl, parse_reference_month, title_case
-from malltide.operators.joins import bounded_broadcast
+from malltide.operators.joins import within_rows
 from malltide.plans.plates import vehicle_detail_rows
 
 DEFAULT_CONSOLIDATION_AT = datetime(2025, 6, 15, 11, 0, 0)
@@ -121,25 +121,43 @@ def catalog_price_parse(catalog: DataFrame) -> DataFrame:
     )
 
 
-def catalogue_match(vehicles: DataFrame, catalog: DataFrame) -> DataFrame:
+def _sized(catalog: DataFrame, small: bool | None):
+    """A hint function for frames derived from ``catalog``: broadcast them when the
+    catalogue itself is within the broadcast bound (checked once per call).
+
+    Derived frames (aliases, models, year entries) have at most as many rows as
+    the catalogue times its alias count, so one check covers all of them.
+    """
+    if small is None:
+        small = within_rows(catalog)
+    return (lambda df: F.broadcast(df)) if small else (lambda df: df)
+
+
+def catalogue_match(vehicles: DataFrame, catalog: DataFrame, small: bool | None = None) -> DataFrame:
     """Match each (make, model, model year) to a catalogue model and year entry.
 
     Status S with the matched codes, I for an unknown make or model, E when no
     candidate model has the model year (or the make has no models).
+
+    Plan: the distinct vehicle keys are checkpointed (cutting them off from the
+    lookup pipeline that produced them); the catalogue's aliases, models and
+    year entries are hash-joined by broadcast; the best candidate tier and the
+    primary model come from windows over each vehicle's candidates, and one
+    aggregate per vehicle picks the year entry.
     """
+    from pyspark.sql import Window
+
+    hint = _sized(catalog, small)
     v = vehicles.select(*PRICE_KEY).distinct().withColumn(
-        "_tokens", F.filter(F.split(F.col("ds_modelo"), " "), lambda t: t != ""))
-    aliases = bounded_broadcast(
-        catalog.select("brand_code", F.explode("brand_aliases").alias("_alias")).distinct())
-    with_brand = (
-        v.join(aliases, v["ds_marca"] == aliases["_alias"], "left")
-        .groupBy(*PRICE_KEY, "_tokens")
-        .agg(F.min("brand_code").alias("brand_code"))
-    )
-    models = bounded_broadcast(
+        "_tokens", F.filter(F.split(F.col("ds_modelo"), " "), lambda t: t != "")).checkpoint()
+    aliases = hint(
+        catalog.select(F.explode("brand_aliases").alias("ds_marca"), "brand_code")
+        .groupBy("ds_marca").agg(F.min("brand_code").alias("brand_code")))
+    with_brand = v.join(aliases, "ds_marca", "left")
+    models = hint(
         catalog.select("brand_code", "model_pos", "model_code", "model_label").distinct()
         .withColumn("_label", F.upper("model_label")))
-    first_token = F.get(F.col("_tokens"), 0)
+    first_token = F.get(F.col("v._tokens"), 0)
     cands = with_brand.alias("v").join(
         models.alias("m"),
         (F.col("v.brand_code") == F.col("m.brand_code"))
@@ -149,48 +167,49 @@ def catalogue_match(vehicles: DataFrame, catalog: DataFrame) -> DataFrame:
         "m.model_pos", "m.model_code", "m.model_label",
         F.forall(F.col("v._tokens"), lambda t: F.col("m._label").contains(t)).alias("_all"),
     )
-    best_tier = cands.groupBy(*PRICE_KEY).agg(F.max("_all").alias("_has_all"))
-    cands = cands.join(best_tier, PRICE_KEY).where(F.col("_all") | ~F.col("_has_all")) \
-        .drop("_all", "_has_all")
-    primary = cands.groupBy(*PRICE_KEY).agg(
-        F.max_by(F.struct("model_pos", "model_code", "model_label"), "model_pos").alias("_primary"))
-    years = bounded_broadcast(
+    w = Window.partitionBy(*PRICE_KEY)
+    tiered = cands.withColumn("_has_all", F.max("_all").over(w)) \
+        .where(F.col("_all") | ~F.col("_has_all")) \
+        .withColumn("_primary_pos", F.max("model_pos").over(w))
+    years = hint(
         catalog.where(F.col("year_pos").isNotNull()).select(
             "brand_code", "model_code", "year_pos", "year_code", "year_label",
             year_value(F.col("year_code"), F.col("year_label")).alias("_year")))
-    matches = cands.join(years, ["brand_code", "model_code"]).where(
-        F.col("_year") == F.col("nr_ano_modelo").cast("string"))
-    ranked = matches.join(primary, PRICE_KEY).select(
-        *PRICE_KEY, "brand_code", "model_pos", "model_code", "model_label", "year_pos", "year_code",
-        (F.col("model_pos") == F.col("_primary.model_pos")).alias("_is_primary"))
-    # Primary first; otherwise the lowest catalogue position; then the first year entry.
-    chosen = ranked.groupBy(*PRICE_KEY).agg(
-        F.min(F.struct((~F.col("_is_primary")).alias("alt"), "model_pos", "year_pos",
-                       "model_code", "model_label", "year_code")).alias("_m"))
-    primary_years = (
-        primary.select(*PRICE_KEY, F.col("_primary.model_code").alias("model_code"))
-        .join(with_brand.select(*PRICE_KEY, "brand_code"), PRICE_KEY)
-        .join(years, ["brand_code", "model_code"])
-        .groupBy(*PRICE_KEY)
-        .agg(F.array_join(F.slice(F.array_sort(F.collect_list(
-            F.struct("year_pos", "year_label"))), 1, 10).getField("year_label"), ", ")
-            .alias("_years"))
+    y = years.alias("y")
+    t = tiered.alias("t")
+    with_years = t.join(
+        y, (F.col("t.brand_code") == F.col("y.brand_code"))
+        & (F.col("t.model_code") == F.col("y.model_code"))
+        & (F.col("y._year") == F.col("t.nr_ano_modelo").cast("string")), "left"
+    ).select("t.*", "y.year_pos", "y.year_code")
+    is_primary = F.col("model_pos") == F.col("_primary_pos")
+    per_vehicle = with_years.groupBy(*PRICE_KEY).agg(
+        F.max(F.when(is_primary, F.struct("model_code", "model_label"))).alias("_primary"),
+        # Primary first; otherwise the lowest catalogue position; then the first year entry.
+        F.min(F.when(F.col("year_pos").isNotNull(), F.struct(
+            (~is_primary).alias("alt"), "model_pos", "year_pos", "model_code", "model_label",
+            "year_code"))).alias("_m"),
     )
-    brand_models = models.select("brand_code").distinct().withColumn("_has_models", F.lit(True))
-    has_cand = cands.select(*PRICE_KEY).distinct().withColumn("_has_cand", F.lit(True))
+    first_years = hint(
+        years.groupBy("brand_code", "model_code").agg(
+            F.array_join(F.slice(F.array_sort(F.collect_list(F.struct("year_pos", "year_label"))),
+                                 1, 10).getField("year_label"), ", ").alias("_years")))
+    brand_models = hint(models.select("brand_code").distinct().withColumn("_has_models", F.lit(True)))
     out = (
         with_brand.join(brand_models, "brand_code", "left")
-        .join(has_cand, PRICE_KEY, "left")
-        .join(primary, PRICE_KEY, "left")
-        .join(chosen, PRICE_KEY, "left")
-        .join(primary_years, PRICE_KEY, "left")
+        .join(per_vehicle, PRICE_KEY, "left")
+        .join(first_years.select(F.col("brand_code").alias("_pb"), F.col("model_code").alias("_pm"),
+                                 "_years"),
+              (F.col("brand_code") == F.col("_pb")) & (F.col("_primary.model_code") == F.col("_pm")),
+              "left")
     )
+    has_cand = F.col("_primary").isNotNull()
     matched = F.col("_m").isNotNull()
     alt = F.col("_m.alt")
     status = (
         F.when(F.col("brand_code").isNull(), F.lit("I"))
         .when(F.col("_has_models").isNull(), F.lit("E"))
-        .when(F.col("_has_cand").isNull(), F.lit("I"))
+        .when(~has_cand, F.lit("I"))
         .when(matched, F.lit("S"))
         .otherwise(F.lit("E"))
     )
@@ -208,15 +227,17 @@ def catalogue_match(vehicles: DataFrame, catalog: DataFrame) -> DataFrame:
         F.when(matched, F.col("_m.year_pos")).alias("_year_pos"),
         F.when(F.col("brand_code").isNull(), F.lit("unmapped brand"))
         .when(F.col("_has_models").isNull(), F.lit("empty catalogue"))
-        .when(F.col("_has_cand").isNull(), F.lit("unmapped model"))
+        .when(~has_cand, F.lit("unmapped model"))
         .when(~matched, F.lit("no model year")).alias("_reason"),
     )
 
 
-def vehicle_pricing(vehicles: DataFrame, catalog: DataFrame) -> DataFrame:
+def vehicle_pricing(vehicles: DataFrame, catalog: DataFrame, small: bool | None = None) -> DataFrame:
     """Audited price rows for every matched vehicle whose catalogue entry has a price."""
-    m = catalogue_match(vehicles, catalog).where(F.col("ds_status") == "S")
-    entries = bounded_broadcast(
+    small = within_rows(catalog) if small is None else small
+    hint = _sized(catalog, small)
+    m = catalogue_match(vehicles, catalog, small).where(F.col("ds_status") == "S")
+    entries = hint(
         catalog.where(F.col("year_pos").isNotNull() & F.col("price_text").isNotNull()).select(
             F.col("brand_code").alias("cd_marca_fipe"), F.col("model_code").alias("cd_modelo_fipe"),
             F.col("year_pos").alias("_year_pos"), "year_label", "fipe_code", "price_text", "fuel",
@@ -243,8 +264,9 @@ def vehicle_pricing(vehicles: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def pricing_outcomes(vehicles: DataFrame, catalog: DataFrame) -> DataFrame:
     """Queue outcome per priced key: S priced, I unmapped make or model, E otherwise."""
-    m = catalogue_match(vehicles, catalog)
-    priced = vehicle_pricing(vehicles, catalog).select(*PRICE_KEY).withColumn("_priced", F.lit(True))
+    small = within_rows(catalog)
+    m = catalogue_match(vehicles, catalog, small)
+    priced = vehicle_pricing(vehicles, catalog, small).select(*PRICE_KEY).withColumn("_priced", F.lit(True))
     j = m.join(priced, PRICE_KEY, "left")
     status = F.when(F.col("_priced"), F.lit("S")).when(F.col("ds_status") == "I", F.lit("I")) \
         .otherwise(F.lit("E"))
@@ -326,6 +348,9 @@ def _tables(spark, root):
 
 
 def _queue_at(spark, root):
+    from malltide.session import checkpoint_root
+
+    checkpoint_root(spark)
     return vehicle_consolidation(vehicle_detail_rows(_tables(spark, root).api_responses))
 
 
@@ -334,7 +359,7 @@ def vehicle_consolidation_rows_at(spark, root):
 
 
 def catalogue_match_at(spark, root):
-    t = _tables(spark, root)
+    t = _tables(spark, root)  # the matcher checkpoints its input keys
     return catalogue_match(_queue_at(spark, root), t.vehicle_catalog).drop("_year_pos", "_reason")
 
 
@@ -348,8 +373,12 @@ def vehicle_pricing_rows_at(spark, root):
 
 
 def vehicle_fact_rows_at(spark, root):
+    from malltide.session import checkpoint_root
+
+    checkpoint_root(spark)
     t = _tables(spark, root)
-    details = vehicle_detail_rows(t.api_responses)
+    # Used twice (queue and fact join): cut its lineage once.
+    details = vehicle_detail_rows(t.api_responses).checkpoint()
     return vehicle_fact(details, vehicle_pricing(vehicle_consolidation(details), t.vehicle_catalog))
 
 

@@ -326,7 +326,7 @@ def test_enrichment_job_writes_details_once(spark, sf001, scratch_dir):
 
 def test_queue_rounds_laws(spark, sf001):
     queue = {q[0]: q for q in _queue(sf001)}
-    k, n = 6, 10
+    k, n = 12, 10
     got = {r.ds_placa: tuple(r) for r in pl.plate_queue_rounds_at(spark, sf001, k=k, n=n).collect()}
     assert set(got) == set(queue)
     # Brute-force replay of the rounds.
