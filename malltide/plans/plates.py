@@ -14,6 +14,8 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from malltide.session import checkpointed
+
 from malltide.functions.plates import queue_key, usable_queue_key, valid_plate, display_plate
 from malltide.functions.values import clean_year, json_text, json_type
 from malltide.operators.responses import first_decisive, landed
@@ -370,18 +372,18 @@ def plate_queue_rounds(queue: DataFrame, api: DataFrame, k: int = 30, n: int = 1
     queue = queue.select(*QUEUE_COLUMNS)
     if k <= 0:
         return queue
-    outcomes = plate_lookup_outcomes(api).checkpoint()
-    first = settle(claim_batch(queue, n, t0), outcomes).checkpoint()
+    outcomes = checkpointed(plate_lookup_outcomes(api))
+    first = checkpointed(settle(claim_batch(queue, n, t0), outcomes))
     if k == 1:
         return first
     # At most (k - 1) * n keys: bounded by the parameters.
-    reach = F.broadcast(priority_batch(first, (k - 1) * n).select("ds_placa").checkpoint())
+    reach = F.broadcast(checkpointed(priority_batch(first, (k - 1) * n).select("ds_placa")))
     state = first.join(reach, "ds_placa", "left_semi")
     near = outcomes.join(reach, "ds_placa", "left_semi")
     for r in range(2, k + 1):
         state = settle(claim_batch(state, n, t0 + timedelta(minutes=3 * (r - 1))), near)
         if r % checkpoint_every == 0 and r != k:
-            state = state.checkpoint()
+            state = checkpointed(state)
     return first.join(reach, "ds_placa", "left_anti").unionByName(state)
 
 
@@ -443,8 +445,5 @@ def plate_enrichment_rows_at(spark, root, as_of: datetime = DEFAULT_LOOKUP_AT):
 
 
 def plate_queue_rounds_at(spark, root, k: int = 30, n: int = 10, t0: datetime = DEFAULT_LOOKUP_AT):
-    from malltide.session import checkpoint_root
-
-    checkpoint_root(spark)
     t = _tables(spark, root)
     return plate_queue_rounds(t.plate_queue, t.api_responses, k, n, t0)

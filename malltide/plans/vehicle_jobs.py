@@ -14,6 +14,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from malltide.session import checkpointed
+
 from malltide.plans import vehicles as vh
 from malltide.plans.plates import vehicle_detail_rows
 from malltide.sinks.tablestore import TableStore
@@ -122,7 +124,7 @@ def vehicle_fact_refresh_at(spark, root):
 
     t = Tables(spark, root)
     store = _store(spark, "vehicle-fact")
-    details = vehicle_detail_rows(t.api_responses).checkpoint()
+    details = checkpointed(vehicle_detail_rows(t.api_responses))
     run_vehicle_consolidation(spark, store, details)
     prices = run_vehicle_pricing(spark, store, t.vehicle_catalog).prices
     return run_vehicle_fact_refresh(spark, store, details, prices).fact

@@ -19,6 +19,8 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from malltide.session import checkpointed
+
 from malltide.functions.plates import compact_plate, valid_plate
 from malltide.functions.values import parse_brl, parse_reference_month, title_case
 from malltide.operators.joins import within_rows
@@ -148,8 +150,8 @@ def catalogue_match(vehicles: DataFrame, catalog: DataFrame, small: bool | None
     from pyspark.sql import Window
 
     hint = _sized(catalog, small)
-    v = vehicles.select(*PRICE_KEY).distinct().withColumn(
-        "_tokens", F.filter(F.split(F.col("ds_modelo"), " "), lambda t: t != "")).checkpoint()
+    v = checkpointed(vehicles.select(*PRICE_KEY).distinct().withColumn(
+        "_tokens", F.filter(F.split(F.col("ds_modelo"), " "), lambda t: t != "")))
     aliases = hint(
         catalog.select(F.explode("brand_aliases").alias("ds_marca"), "brand_code")
         .groupBy("ds_marca").agg(F.min("brand_code").alias("brand_code")))
@@ -348,9 +350,6 @@ def _tables(spark, root):
 
 
 def _queue_at(spark, root):
-    from malltide.session import checkpoint_root
-
-    checkpoint_root(spark)
     return vehicle_consolidation(vehicle_detail_rows(_tables(spark, root).api_responses))
 
 
@@ -373,12 +372,9 @@ def vehicle_pricing_rows_at(spark, root):
 
 
 def vehicle_fact_rows_at(spark, root):
-    from malltide.session import checkpoint_root
-
-    checkpoint_root(spark)
     t = _tables(spark, root)
     # Used twice (queue and fact join): cut its lineage once.
-    details = vehicle_detail_rows(t.api_responses).checkpoint()
+    details = checkpointed(vehicle_detail_rows(t.api_responses))
     return vehicle_fact(details, vehicle_pricing(vehicle_consolidation(details), t.vehicle_catalog))
 
 

@@ -77,3 +77,14 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(full, rel)
     sc.addPyFile(archive)
     _shipped.add(app)
+
+
+def checkpointed(df):
+    """``df.checkpoint()`` into the shared checkpoint folder (resolved first).
+
+    Cuts the lineage of a frame that is reused or built up over many steps; the
+    data is written to reliable storage, so a lost executor does not force the
+    whole upstream plan to be recomputed.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint()
