@@ -77,3 +77,29 @@ class TableStore:
 
     def read_appended(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self._path(name)).drop("batch")
+
+
+def conform(df: DataFrame, schema: str, defaults: dict | None = None) -> DataFrame:
+    """Shape ``df`` to a table's declared columns, in order, with casts.
+
+    Columns missing from ``df`` take their default (a literal or a Column) or
+    null; extra columns are dropped. A value that does not fit its type fails
+    the job rather than being silently nulled.
+    """
+    from pyspark.sql import Column
+    from pyspark.sql import functions as F
+    from pyspark.sql.types import StructType
+
+    defaults = defaults or {}
+    present = set(df.columns)
+    cols = []
+    for f in StructType.fromDDL(schema).fields:
+        if f.name in present:
+            value = F.col(f.name)
+        elif f.name in defaults:
+            d = defaults[f.name]
+            value = d if isinstance(d, Column) else F.lit(d)
+        else:
+            value = F.lit(None)
+        cols.append(value.cast(f.dataType).alias(f.name))
+    return df.select(*cols)

@@ -69,3 +69,51 @@ def keyed_fetch(keys: DataFrame, key: str, fetch: Fetch,
 
     distinct = keys.select(F.col(key).cast("string").alias(key)).where(F.col(key).isNotNull()).distinct()
     return distinct.repartition(settings.tasks, key).mapInPandas(run, LANDED_SCHEMA)
+
+
+PAGES_SCHEMA = ("request_key string, page_offset int, http_status int, body string, "
+                "complete boolean, requested_at timestamp_ntz")
+
+FetchPage = Callable[[str, int], tuple[int | None, str | None]]
+
+
+def paged_fetch(keys: DataFrame, key: str, fetch_page: FetchPage, page_size: int,
+                has_more: Callable[[str], tuple[bool, int]],
+                settings: FetchSettings = FetchSettings()) -> DataFrame:
+    """One row per fetched page of each distinct key, following offset paging.
+
+    ``fetch_page(key, offset)`` returns (status, body); ``has_more(body)``
+    returns (more pages?, items on this page). Paging stops when a page says
+    there is no more, is empty, fails or raises; pages fetched before a
+    failure are kept. The last row of a key carries ``complete``: true when
+    paging ended on a page that said there was no more (or was empty).
+    """
+    from malltide.session import ship_package
+
+    ship_package(keys.sparkSession)
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            rows = []
+            for k in pdf[key]:
+                offset = 0
+                while True:
+                    at = datetime.now()
+                    try:
+                        status, body = fetch_page(k, offset)
+                    except Exception as exc:
+                        rows.append((k, offset, None, f"error: {exc}", False, at))
+                        break
+                    more, n = has_more(body) if status == 200 else (False, 0)
+                    done = status == 200 and (not more or n == 0)
+                    rows.append((k, offset, status, body, done, at))
+                    if status != 200 or done:
+                        break
+                    offset += page_size
+                    if settings.min_interval_s:
+                        time.sleep(settings.min_interval_s)
+            yield pd.DataFrame(rows, columns=["request_key", "page_offset", "http_status", "body",
+                                              "complete", "requested_at"])
+
+    distinct = keys.select(F.col(key).cast("string").alias(key)).where(F.col(key).isNotNull()).distinct()
+    return distinct.repartition(settings.tasks, key).mapInPandas(run, PAGES_SCHEMA)
