@@ -137,14 +137,22 @@ def contract_area(occupancy: DataFrame) -> DataFrame:
 
 
 def occupancy_snapshot(units, contracts, occupancy, params: RentRollParams = RentRollParams()):
-    """Paying occupancy of month M by active units and known contracts."""
+    """Paying occupancy of month M by active units and known contracts.
+
+    One scan of month M: the contract's total area (every occupancy row of the
+    contract in M, whatever its type) comes from a window over that month's
+    rows before the paying rows are kept.
+    """
+    from pyspark.sql import Window
+
     m = params.period.month
-    occ = occupancy.where(
-        (F.col("dt_competencia") == m)
-        & (F.col("id_tipo") == "P")
-        & F.col("id_shopping").isin(list(params.malls))
-    )
-    area = contract_area(occupancy.where(F.col("dt_competencia") == m))
+    month = occupancy.where(
+        (F.col("dt_competencia") == m) & F.col("id_shopping").isin(list(params.malls))
+    ).select("id_shopping", "id_contrato", "id_luc", "dt_competencia", "id_tipo", "ds_subtipo_luc",
+             "qt_metragem")
+    contract = Window.partitionBy("id_shopping", "id_contrato")
+    occ = month.withColumn("abl", F.sum("qt_metragem").over(contract).cast("decimal(22,2)")) \
+        .where(F.col("id_tipo") == "P")
     act = active_units(units, params.malls).select("id_shopping", "id_luc", "vitrine")
     con = (
         contracts.where(F.col("id_shopping").isin(list(params.malls)))
@@ -152,11 +160,8 @@ def occupancy_snapshot(units, contracts, occupancy, params: RentRollParams = Ren
         .distinct()
     )
     return (
-        occ.select("id_shopping", "id_contrato", "id_luc", "dt_competencia", "ds_subtipo_luc")
-        .join(act, ["id_shopping", "id_luc"])
+        occ.join(act, ["id_shopping", "id_luc"])
         .join(con, ["id_shopping", "id_contrato"])
-        .join(area.select("id_shopping", "id_contrato", "dt_competencia", "area"),
-              ["id_shopping", "id_contrato", "dt_competencia"], "left")
         .select(
             "id_shopping",
             "id_contrato",
@@ -165,7 +170,7 @@ def occupancy_snapshot(units, contracts, occupancy, params: RentRollParams = Ren
             "ds_subtipo_luc",
             "vitrine",
             F.date_format("dt_fim_formal", "dd/MM/yyyy").alias("vencimento"),
-            F.col("area").alias("abl"),
+            "abl",
         )
         .distinct()
     )
@@ -253,8 +258,17 @@ def _floor_zero(c: Column) -> Column:
 
 
 def _billing_with_months(billing, params):
-    by_account = billing_by_account(billing, params)
-    return by_account.join(billed_months(by_account), UNIT_KEY)
+    """``billing_by_account`` rows with their unit's billed-month count.
+
+    The count is a window over the aggregated rows (a unit has a handful of
+    months), so billing is scanned once and the later joins on the unit key
+    reuse the window's partitioning.
+    """
+    from pyspark.sql import Window
+
+    unit = Window.partitionBy(*UNIT_KEY)
+    return billing_by_account(billing, params).withColumn(
+        "qtd_competencias", F.size(F.collect_set("dt_competencia").over(unit)).cast("bigint"))
 
 
 def account_buckets(billing: DataFrame, params: RentRollParams = RentRollParams()) -> DataFrame:
@@ -287,16 +301,14 @@ def rent_roll_leased(units, contracts, occupancy, sales, billing,
     con = contracts.where(F.col("id_shopping").isin(list(params.malls))).select(
         "id_shopping", "id_contrato", "ds_nome_fantasia", "ds_atividade", "ds_tipo_contrato"
     )
-    by_account = billing_by_account(billing, params)
-    months = billed_months(by_account)
+    billed = _billing_with_months(billing, params)
     avg = avg_monthly_sales(sales, params).select(*UNIT_KEY, "media_venda")
     plan_ids = units.where(F.col("id_shopping").isin(list(params.malls))).select(
         "id_shopping", "id_luc", display_unit(F.col("id_luc_planta"), F.col("id_luc")).alias("luc")
     )
     joined = (
         snap.join(con, ["id_shopping", "id_contrato"])
-        .join(by_account.drop("dt_competencia"), UNIT_KEY)
-        .join(months, UNIT_KEY)
+        .join(billed.drop("dt_competencia"), UNIT_KEY)
         .join(avg, UNIT_KEY, "left")
         .join(plan_ids, ["id_shopping", "id_luc"])
     )
@@ -357,26 +369,28 @@ def rent_roll_leased(units, contracts, occupancy, sales, billing,
 
 
 def last_occupancy(units, contracts, occupancy, params: RentRollParams = RentRollParams()):
-    """Active units whose latest (non-kiosk, non-common-area) occupancy is before M."""
+    """Active units whose latest (non-kiosk, non-common-area) occupancy is before M.
+
+    One scan: the latest eligible month per unit is a window maximum over the
+    unit's occupancy rows, and the rows of that month (any type) are kept.
+    """
+    from pyspark.sql import Window
+
     m = params.period.month
-    occ = occupancy.where(F.col("id_shopping").isin(list(params.malls)))
-    latest = (
-        occ.where(
-            F.col("ds_tipo_luc").isNotNull()
-            & (F.col("ds_tipo_luc") != "QUIOSQUE")
-            & F.col("ds_subtipo_luc").isNotNull()
-            & (F.col("ds_subtipo_luc") != "MALL")
-        )
-        .groupBy("id_shopping", "id_luc")
-        .agg(F.max("dt_competencia").alias("dt_competencia"))
-        .where(F.col("dt_competencia") < m)
-    )
+    eligible = (
+        F.col("ds_tipo_luc").isNotNull() & (F.col("ds_tipo_luc") != "QUIOSQUE")
+        & F.col("ds_subtipo_luc").isNotNull() & (F.col("ds_subtipo_luc") != "MALL")
+    )
+    unit = Window.partitionBy("id_shopping", "id_luc")
+    occ = occupancy.where(F.col("id_shopping").isin(list(params.malls))).select(
+        "id_shopping", "id_luc", "id_contrato", "dt_competencia",
+        F.max(F.when(eligible, F.col("dt_competencia"))).over(unit).alias("_last"))
+    last_rows = occ.where((F.col("dt_competencia") == F.col("_last")) & (F.col("_last") < m)) \
+        .select("id_shopping", "id_luc", "dt_competencia", "id_contrato").distinct()
     act = active_units(units, params.malls)
-    last_contracts = occ.select("id_shopping", "id_luc", "dt_competencia", "id_contrato").distinct()
     con = contracts.select("id_shopping", "id_contrato", "ds_nome_fantasia").distinct()
     return (
-        latest.join(act, ["id_shopping", "id_luc"])
-        .join(last_contracts, ["id_shopping", "id_luc", "dt_competencia"])
+        last_rows.join(act, ["id_shopping", "id_luc"])
         .join(con, ["id_shopping", "id_contrato"])
         .select(
             F.col("id_shopping").alias("shopping"),
