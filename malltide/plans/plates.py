@@ -387,6 +387,26 @@ def plate_queue_rounds(queue: DataFrame, api: DataFrame, k: int = 30, n: int = 1
     return first.join(reach, "ds_placa", "left_anti").unionByName(state)
 
 
+def plate_queue_health(queue: DataFrame, as_of: datetime = DEFAULT_LOOKUP_AT,
+                       stuck_attempts: int = 5) -> DataFrame:
+    """Queue monitoring per status: size, attempts, age of the oldest plate and
+    how many plates have been tried ``stuck_attempts`` times or more.
+
+    Retries outrank new plates and attempts are never capped, so a growing
+    count of much-tried E plates is the early sign that new plates starve.
+    """
+    age_h = (F.unix_timestamp(F.lit(as_of).cast("timestamp")) -
+             F.unix_timestamp(F.col("dt_insercao").cast("timestamp"))) / 3600.0
+    return queue.groupBy("ds_status").agg(
+        F.count(F.lit(1)).alias("n_plates"),
+        F.max("nr_tentativas").alias("max_attempts"),
+        F.avg("nr_tentativas").alias("avg_attempts"),
+        F.count(F.when(F.col("nr_tentativas") >= stuck_attempts, 1)).alias("n_stuck"),
+        F.min("dt_insercao").alias("oldest_insert"),
+        F.max(age_h).alias("oldest_age_hours"),
+    )
+
+
 # ---------------------------------------------------------------- jobs over a data folder
 
 
@@ -447,3 +467,18 @@ def plate_enrichment_rows_at(spark, root, as_of: datetime = DEFAULT_LOOKUP_AT):
 def plate_queue_rounds_at(spark, root, k: int = 30, n: int = 10, t0: datetime = DEFAULT_LOOKUP_AT):
     t = _tables(spark, root)
     return plate_queue_rounds(t.plate_queue, t.api_responses, k, n, t0)
+
+
+def plate_queue_health_at(spark, root, as_of: datetime = DEFAULT_LOOKUP_AT):
+    return plate_queue_health(_tables(spark, root).plate_queue, as_of)
+
+
+# Reference SQL (DuckDB) for the queue summary at its default parameters.
+PLATE_QUEUE_HEALTH_SQL = """
+SELECT ds_status, count(*) AS n_plates, max(nr_tentativas) AS max_attempts,
+       avg(nr_tentativas) AS avg_attempts,
+       count(*) FILTER (WHERE nr_tentativas >= 5) AS n_stuck,
+       min(dt_insercao) AS oldest_insert,
+       max(epoch(TIMESTAMP '2025-06-15 10:00:00') - epoch(dt_insercao)) / 3600.0 AS oldest_age_hours
+FROM plate_queue GROUP BY ds_status
+"""

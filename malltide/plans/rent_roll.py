@@ -575,6 +575,32 @@ def sales_billing_monthly(sales: DataFrame, billing: DataFrame) -> DataFrame:
     )
 
 
+def occupancy_cost_ratio(sales: DataFrame, billing: DataFrame,
+                         params: RentRollParams = RentRollParams()) -> DataFrame:
+    """Billing over reported sales per tenant unit and accounting month of the window.
+
+    The occupancy-cost ratio shows how much of a tenant's sales goes to the
+    mall; rows are the accounting months M-11..M of allow-listed malls, and
+    the ratio is null when the month has no positive sales.
+    """
+    p = params.period
+    first = f"{p.start.year:04d}{p.start.month:02d}"
+    keep = F.col("id_shopping").isin(list(params.malls)) & \
+        F.col("dt_competencia").between(first, p.month)
+    monthly = sales_billing_monthly(sales.where(keep), billing.where(keep))
+    return monthly.select(
+        "id_shopping", "id_contrato", "id_luc", "dt_competencia", "venda_total", "faturado_total",
+        F.when(F.col("venda_total") > 0,
+               F.col("faturado_total").cast("double") / F.col("venda_total").cast("double"))
+        .alias("occupancy_cost_ratio"),
+    )
+
+
+def occupancy_cost_ratio_at(spark, root, params: RentRollParams = RentRollParams()):
+    t = _tables(spark, root)
+    return occupancy_cost_ratio(t.tenant_sales, t.billing_lines, params)
+
+
 # ---------------------------------------------------------------- jobs over a data folder
 
 

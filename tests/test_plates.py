@@ -346,3 +346,12 @@ def test_queue_rounds_laws(spark, sf001):
     for key, q in queue.items():
         if q[1] in ("S", "I"):
             assert got[key] == q
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_plate_queue_health_matches_sql(spark, request, folder):
+    from tests.oracle import assert_same_rows, duckdb_over
+
+    root = request.getfixturevalue(folder)
+    assert_same_rows(pl.plate_queue_health_at(spark, root), duckdb_over(root),
+                     pl.PLATE_QUEUE_HEALTH_SQL, tol=1e-6)
