@@ -25,30 +25,35 @@ def attempt_order() -> Column:
     return F.struct(F.col("attempt"), F.col("requested_at"), F.col("request_id"))
 
 
-def first_decisive(rows: DataFrame, key: str, kinds: dict[str, str], max_attempts: int,
+def first_decisive(rows: DataFrame, key: str, kinds: dict[str, str], max_throttled: int,
                    value: Column) -> DataFrame:
-    """Per key, ``value`` of the first unthrottled attempt of each kind of request.
-
-    ``kinds`` maps an output column to an ``endpoint`` value. For each key and
-    endpoint the attempts are ordered; the first one that was not throttled
-    (HTTP 429) decides, unless ``max_attempts`` throttled attempts came before
-    it. A kind without a deciding attempt is null. One window per key keeps
-    running counts over the ordered attempts (it streams, never gathering a
-    key's rows), and the aggregate that follows reuses its partitioning.
+    """Per key, ``value`` of the first unthrottled response of each kind of request.
+
+    ``kinds`` maps an output column to an ``endpoint`` value, in the order the
+    requests are made within one attempt. A key's responses are walked in
+    order (attempt, request kind, landing time); the first response of a kind
+    that was not throttled (HTTP 429) decides that kind, unless
+    ``max_throttled`` throttled responses of any kind came before it. A kind
+    without a deciding response is null. One window per key keeps running
+    counts over the ordered responses (it streams, never gathering a key's
+    rows), and the aggregate that follows reuses its partitioning.
     """
     from pyspark.sql import Window
 
-    w = Window.partitionBy(key).orderBy("endpoint", "attempt", "requested_at", "request_id") \
+    rank = F.lit(None).cast("int")
+    for i, endpoint in enumerate(reversed(list(kinds.values()))):
+        rank = F.when(F.col("endpoint") == endpoint, len(kinds) - 1 - i).otherwise(rank)
+    ordered = rows.withColumn("_kind", rank).where(F.col("_kind").isNotNull())
+    w = Window.partitionBy(key).orderBy("attempt", "_kind", "requested_at", "request_id") \
         .rowsBetween(Window.unboundedPreceding, -1)
     throttled = F.coalesce(F.col("http_status") == 429, F.lit(False))
-    cols = []
-    aggs = []
+    before_429 = F.coalesce(F.sum(F.when(throttled, 1)).over(w), F.lit(0))
+    cols, aggs = [], []
     for out, endpoint in kinds.items():
         mine = F.col("endpoint") == endpoint
-        before_429 = F.coalesce(F.sum(F.when(mine & throttled, 1)).over(w), F.lit(0))
         before_ok = F.coalesce(F.sum(F.when(mine & ~throttled, 1)).over(w), F.lit(0))
-        decides = mine & ~throttled & (before_ok == 0) & (before_429 < max_attempts)
+        decides = mine & ~throttled & (before_ok == 0) & (before_429 < max_throttled)
         cols.append(decides.alias(f"_d_{out}"))
         aggs.append(F.max(F.when(F.col(f"_d_{out}"), F.col("_value"))).alias(out))
-    flagged = rows.select(key, value.alias("_value"), *cols)
+    flagged = ordered.select(key, value.alias("_value"), *cols)
     return flagged.groupBy(key).agg(*aggs)

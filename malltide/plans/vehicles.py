@@ -223,9 +223,11 @@ def catalogue_match(vehicles: DataFrame, catalog: DataFrame, small: bool | None
         F.when(matched, F.col("_m.model_label")).alias("ds_modelo_api"),
         F.when(matched, F.col("_m.year_code")).alias("cd_ano_combustivel"),
         F.when(matched, alt).alias("fl_busca_alternativa"),
-        F.when(matched & alt, F.col("_primary.model_label")).alias("ds_modelo_original"),
-        # A primary model without year entries lists none: an empty text.
-        F.when(matched & alt, F.coalesce(F.col("_years"), F.lit(""))).alias("ds_anos_disponiveis"),
+        # Set whenever the primary model lacks the year, found elsewhere or not;
+        # a primary model without year entries lists none: an empty text.
+        F.when(has_cand & (~matched | alt), F.col("_primary.model_label")).alias("ds_modelo_original"),
+        F.when(has_cand & (~matched | alt), F.coalesce(F.col("_years"), F.lit("")))
+        .alias("ds_anos_disponiveis"),
         F.when(matched, F.col("_m.year_pos")).alias("_year_pos"),
         F.when(F.col("brand_code").isNull(), F.lit("unmapped brand"))
         .when(F.col("_has_models").isNull(), F.lit("empty catalogue"))
@@ -249,7 +251,7 @@ def vehicle_pricing(vehicles: DataFrame, catalog: DataFrame, small: bool | None
     return priced.select(
         *PRICE_KEY,
         title_case(F.col("ds_modelo_api")).alias("ds_modelo_api"),
-        year_value(F.col("cd_ano_combustivel"), F.col("year_label")).try_cast("int")
+        F.split_part(F.col("cd_ano_combustivel"), F.lit("-"), F.lit(1)).try_cast("int")
         .alias("nr_ano_modelo_api"),
         "fl_busca_alternativa",
         title_case(F.col("ds_modelo_original")).alias("ds_modelo_original"),

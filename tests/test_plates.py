@@ -75,17 +75,19 @@ def py_outcomes(api_rows):
             out[key] = ("I", "INVALID_PLATE_FORMAT", None)
             continue
 
+        # Attempt order: attempt number, POST before GET, landing time, id.
+        walk = sorted(rs, key=lambda x: (x[0], 0 if x[3] == "plate_post" else 1, x[1], x[2]))
+
         def first(endpoint):
             n429 = 0
-            for a in rs:
-                if a[3] != endpoint:
+            for a in walk:
+                if a[3] not in ("plate_post", "plate_get"):
                     continue
                 if a[4] == 429:
                     n429 += 1
-                    if n429 >= 5:
-                        return None
                     continue
-                return a
+                if a[3] == endpoint:
+                    return a if n429 < 5 else None
             return None
 
         def parse(body):

@@ -104,7 +104,7 @@ def py_match(vehicles, cat):
             if f:
                 hit = (b, m[1], m[2], f[0][1], True, prim[2], anos, f[0][0])
                 break
-        out[(mk, md, yr)] = ("S", hit) if hit else ("E", None)
+        out[(mk, md, yr)] = ("S", hit) if hit else ("E", (None, None, None, None, None, prim[2], anos, None))
     return out
 
 
@@ -143,7 +143,7 @@ def test_catalogue_match(spark, sf001, queue):
             assert (r.cd_marca_fipe, r.cd_modelo_fipe, r.ds_modelo_api, r.cd_ano_combustivel,
                     r.fl_busca_alternativa, r.ds_modelo_original, r.ds_anos_disponiveis) == hit[:7]
         else:
-            assert r.cd_marca_fipe is None and r.cd_modelo_fipe is None
+            assert r.cd_marca_fipe is None and r.cd_modelo_fipe is None and r.ds_modelo_original is None
 
 
 def test_pricing_and_fact(spark, sf001, queue):
@@ -158,7 +158,9 @@ def test_pricing_and_fact(spark, sf001, queue):
         if e[9] is None:
             continue
         mes, ano = py_month(e[11])
-        want[k] = (py_title(hit[2]), int(py_year_value(hit[3], e[7])), hit[4], py_title(hit[5]),
+        code_year = hit[3].split("-")[0]
+        want[k] = (py_title(hit[2]), int(code_year) if code_year.isdigit() else None, hit[4],
+                   py_title(hit[5]),
                    e[8], e[9], py_brl(e[9]), mes, ano, e[10], e[10][:1] if e[10] else None, 1)
     got = {(r[0], r[1], r[2]): tuple(r)[3:] for r in vh.vehicle_pricing_rows_at(spark, sf001).collect()}
     assert got == want
