@@ -92,11 +92,15 @@ def weather_documents(api: DataFrame) -> DataFrame:
     return rows.select("request_key", "requested_at", "body", reason.alias("reason"))
 
 
-def weather_rejects(api: DataFrame) -> DataFrame:
-    return weather_documents(api).where(F.col("reason").isNotNull()) \
+def rejects_of(docs: DataFrame) -> DataFrame:
+    return docs.where(F.col("reason").isNotNull()) \
         .select("request_key", "requested_at", "reason").dropDuplicates(["request_key", "requested_at"])
 
 
+def weather_rejects(api: DataFrame) -> DataFrame:
+    return rejects_of(weather_documents(api))
+
+
 def _coordinate(doc: Column, primary: str, fallback: str) -> Column:
     return F.coalesce(F.try_variant_get(doc, f"$.results.{primary}", "string"),
                       F.try_variant_get(doc, f"$.results.{fallback}", "string"))
@@ -153,11 +157,15 @@ def weather_history(api: DataFrame) -> DataFrame:
     return forecast_rows(valid_documents(api), first_only=True)
 
 
+def forecast_of(valid: DataFrame) -> DataFrame:
+    """Forecast rows of the newest valid document of each city."""
+    newest = valid.groupBy("request_key").agg(F.max("requested_at").alias("requested_at"))
+    return forecast_rows(valid.join(newest, ["request_key", "requested_at"], "left_semi"))
+
+
 def weather_forecast(api: DataFrame) -> DataFrame:
     """The 15-day forecast from the newest valid document of each city."""
-    docs = valid_documents(api)
-    newest = docs.groupBy("request_key").agg(F.max("requested_at").alias("requested_at"))
-    return forecast_rows(docs.join(newest, ["request_key", "requested_at"], "left_semi"))
+    return forecast_of(valid_documents(api))
 
 
 # ---------------------------------------------------------------- job
@@ -183,15 +191,19 @@ def run_weather_load(store: TableStore, api: DataFrame, as_of: datetime) -> Weat
 
     The run fails only when every document was rejected.
     """
+    from malltide.session import checkpointed
+
     batch = as_of.strftime("%Y%m%d%H%M%S")
-    store.append_batch(REJECTS, weather_rejects(api), batch)
-    docs = weather_documents(api)
+    # Validate every document once; rejects, history and forecast all read it.
+    docs = checkpointed(weather_documents(api))
+    store.append_batch(REJECTS, rejects_of(docs), batch)
     counts = docs.agg(F.count(F.lit(1)).alias("n"),
                       F.count(F.when(F.col("reason").isNull(), 1)).alias("n_valid")).collect()[0]
     if counts["n"] > 0 and counts["n_valid"] == 0:
         raise AllDocumentsFailed("every weather document was rejected")
-    store.append_batch(HISTORY, weather_history(api), batch)
-    new_forecast = weather_forecast(api)
+    valid = docs.where(F.col("reason").isNull())
+    store.append_batch(HISTORY, forecast_rows(valid, first_only=True), batch)
+    new_forecast = forecast_of(valid)
     if not new_forecast.isEmpty():
         forecast = store.replace(FORECAST, new_forecast)
     elif store.exists(FORECAST):
