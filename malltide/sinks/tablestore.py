@@ -66,7 +66,7 @@ class TableStore:
     def create_if_absent(self, name: str, empty: DataFrame) -> None:
         """Create ``name`` with no rows and ``empty``'s schema when it does not exist."""
         if not self.exists(name):
-            self.replace(name, empty.limit(0))
+            self.replace(name, empty.where("false"))
 
     def append_batch(self, name: str, df: DataFrame, batch_id: str) -> None:
         """Write ``df`` as batch ``batch_id`` of append-only table ``name``.
@@ -78,6 +78,13 @@ class TableStore:
     def read_appended(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self._path(name)).drop("batch")
 
+    def has_appended(self, name: str) -> bool:
+        """True once at least one batch of append-only table ``name`` was written."""
+        try:
+            return bool(self.spark.read.parquet(self._path(name)).inputFiles())
+        except AnalysisException:
+            return False
+
 
 def conform(df: DataFrame, schema: str, defaults: dict | None = None) -> DataFrame:
     """Shape ``df`` to a table's declared columns, in order, with casts.
