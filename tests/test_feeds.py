@@ -278,3 +278,59 @@ def test_weather(spark, request, folder):
         forecast += [py_row(r, doc, e) for e in doc["results"]["forecast"] if py_date(e["full_date"])]
     got_f = [tuple(x) for x in wx.weather_load_at(spark, root).collect()]
     assert sorted(got_f, key=repr) == sorted(forecast, key=repr)
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_footfall_by_mall_and_sales(spark, request, folder):
+    root = request.getfixturevalue(folder)
+    daily = {}
+    for (cam, ts), (i, o) in py_footfall(root).items():
+        d = daily.setdefault((cam, ts.date()), [0, 0])
+        d[0] += i
+        d[1] += o
+    malls = {}
+    for r in ff.camera_dimension_load_at(spark, root).collect():
+        malls.setdefault(r.id_camera, set()).add(r.ds_sigla)
+    want = {}
+    for (cam, day), (i, o) in daily.items():
+        for mall in malls.get(cam, {None}):
+            w = want.setdefault((mall, day), [0, 0, set()])
+            w[0] += i
+            w[1] += o
+            w[2].add(cam)
+    got = {(r.ds_sigla, r.dia): [r.entradas, r.saidas, r.n_cameras]
+           for r in ff.footfall_by_mall_day_at(spark, root).collect()}
+    assert got == {k: [v[0], v[1], len(v[2])] for k, v in want.items()}
+    sales = {}
+    for mall, day, v in duckdb.connect().execute(
+            f"SELECT id_shopping, dt_venda, vl_informado_lojista FROM '{root}/tenant_sales.parquet'"
+    ).fetchall():
+        if v is not None:
+            sales[(mall, day)] = sales.get((mall, day), 0) + v
+    vs = {(r.ds_sigla, r.dia): (r.entradas, r.vendas, r.vendas_por_visitante)
+          for r in ff.footfall_vs_sales_at(spark, root).collect()}
+    expect = {}
+    for (mall, day), (i, _o, _c) in want.items():
+        if mall is None:
+            continue
+        v = sales.get((mall, day))
+        expect[(mall, day)] = (i, v, None if v is None or i == 0 else float(v) / i)
+    assert vs == expect
+
+
+def test_footfall_vs_sales_with_mapped_cameras(spark):
+    from datetime import date
+    from decimal import Decimal
+
+    # Made-up daily footfall for two mapped malls and sales rows for one of them.
+    by_mall = spark.createDataFrame(
+        [("PVT", date(2025, 6, 1), 100, 90, 1), ("LGB", date(2025, 6, 1), 0, 0, 1),
+         (None, date(2025, 6, 1), 5, 5, 1)],
+        "ds_sigla string, dia date, entradas bigint, saidas bigint, n_cameras bigint")
+    sales = spark.createDataFrame(
+        [("PVT", date(2025, 6, 1), Decimal("50.00")), ("PVT", date(2025, 6, 1), Decimal("25.00")),
+         ("PVT", date(2025, 6, 1), None), ("LGB", date(2025, 6, 1), Decimal("10.00"))],
+        "id_shopping string, dt_venda date, vl_informado_lojista decimal(15,2)")
+    got = {r.ds_sigla: (r.vendas, r.vendas_por_visitante)
+           for r in ff.footfall_vs_sales(by_mall, sales).collect()}
+    assert got == {"PVT": (Decimal("75.00"), 0.75), "LGB": (Decimal("10.00"), None)}

@@ -22,7 +22,9 @@ def catalog_rows(folder):
 
 
 def py_year_value(code, label):
-    return code.split("-")[0] if "-" in code else label.split(" ")[0]
+    if code is not None and "-" in code:
+        return code.split("-")[0]
+    return label.split(" ")[0] if label is not None else None
 
 
 def py_brl(text):
@@ -97,7 +99,7 @@ def py_match(vehicles, cat):
         if found:
             out[(mk, md, yr)] = ("S", (b, prim[1], prim[2], found[0][1], False, None, None, found[0][0]))
             continue
-        anos = ", ".join(y[2] for y in ys[:10])
+        anos = ", ".join(y[2] for y in ys[:10] if y[2] is not None)
         hit = None
         for m in comp:
             f, _ = matching(m)
@@ -108,13 +110,18 @@ def py_match(vehicles, cat):
     return out
 
 
+@pytest.fixture(scope="module", params=["sf001", "odd"])
+def folder(request):
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture(scope="module")
-def queue(spark, sf001):
-    rows = vh.vehicle_consolidation_rows_at(spark, sf001).collect()
-    return rows
+def queue(spark, folder):
+    return vh.vehicle_consolidation_rows_at(spark, folder).collect()
 
 
-def test_consolidation_rows(spark, sf001, queue):
+def test_consolidation_rows(spark, folder, queue):
+    sf001 = folder
     from malltide.plans.plates import vehicle_detail_rows_at
 
     want = set()
@@ -129,7 +136,8 @@ def test_consolidation_rows(spark, sf001, queue):
     assert all(r.ds_status == "N" and r.dt_insercao == vh.DEFAULT_CONSOLIDATION_AT for r in queue)
 
 
-def test_catalogue_match(spark, sf001, queue):
+def test_catalogue_match(spark, folder, queue):
+    sf001 = folder
     cat = catalog_rows(sf001)
     keys = {(r.ds_marca, r.ds_modelo, r.nr_ano_modelo) for r in queue}
     want = py_match(keys, cat)
@@ -146,7 +154,8 @@ def test_catalogue_match(spark, sf001, queue):
             assert r.cd_marca_fipe is None and r.cd_modelo_fipe is None and r.ds_modelo_original is None
 
 
-def test_pricing_and_fact(spark, sf001, queue):
+def test_pricing_and_fact(spark, folder, queue):
+    sf001 = folder
     cat = catalog_rows(sf001)
     entries = {(r[0], r[3], r[5]): r for r in cat if r[5] is not None}
     keys = {(r.ds_marca, r.ds_modelo, r.nr_ano_modelo) for r in queue}
@@ -158,7 +167,7 @@ def test_pricing_and_fact(spark, sf001, queue):
         if e[9] is None:
             continue
         mes, ano = py_month(e[11])
-        code_year = hit[3].split("-")[0]
+        code_year = hit[3].split("-")[0] if hit[3] is not None else ""
         want[k] = (py_title(hit[2]), int(code_year) if code_year.isdigit() else None, hit[4],
                    py_title(hit[5]),
                    e[8], e[9], py_brl(e[9]), mes, ano, e[10], e[10][:1] if e[10] else None, 1)
