@@ -110,3 +110,61 @@ def conform(df: DataFrame, schema: str, defaults: dict | None = None) -> DataFra
             value = F.lit(None)
         cols.append(value.cast(f.dataType).alias(f.name))
     return df.select(*cols)
+
+
+class PartitionedTable:
+    """A keyed fact table partitioned by a date column, upserted partition by partition.
+
+    Incremental loads restate a few recent days of a table that grows forever;
+    rewriting only the partitions present in the new rows keeps each run
+    proportional to its input, not to the table. The affected partitions are
+    read (partition pruning), merged, checkpointed (a path being read cannot
+    be overwritten in the same plan) and written with dynamic partition
+    overwrite. A rerun with the same input gives the same partitions.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, partition: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.partition = partition
+
+    def exists(self) -> bool:
+        try:
+            return bool(self.spark.read.parquet(self.path).inputFiles())
+        except AnalysisException:
+            return False
+
+    def read(self) -> DataFrame:
+        return self.spark.read.parquet(self.path)
+
+    def upsert(self, rows: DataFrame, keys: list[str], insert_only: tuple[str, ...] = (),
+               versions: str | None = None) -> DataFrame:
+        """Merge ``rows`` into the partitions they touch; returns the merged rows
+        with the ``_action`` of each ('insert', 'update' or 'keep').
+
+        With ``versions`` (a column name), a key keeps whichever row has the
+        greater version, so late or replayed input never overwrites newer data;
+        without it the new rows win.
+        """
+        from pyspark.sql import functions as F
+
+        from malltide.operators.merge import latest_per_key, merge_upsert
+        from malltide.session import checkpointed
+
+        rows = checkpointed(rows)
+        if not self.exists():
+            merged = merge_upsert(rows.where("false"), rows, keys, insert_only)
+        else:
+            days = [r[0] for r in rows.select(self.partition).distinct().collect()]
+            current = self.read().where(F.col(self.partition).isin(days))
+            if versions:
+                both = current.unionByName(rows.select(*current.columns))
+                winners = latest_per_key(both, keys, [F.col(versions)])
+                merged = merge_upsert(current, winners.select(*current.columns), keys, insert_only)
+            else:
+                merged = merge_upsert(current, rows, keys, insert_only)
+        merged = checkpointed(merged)
+        (merged.drop("_action").write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic")
+         .partitionBy(self.partition).parquet(self.path))
+        return merged

@@ -334,3 +334,36 @@ def test_footfall_vs_sales_with_mapped_cameras(spark):
     got = {r.ds_sigla: (r.vendas, r.vendas_por_visitante)
            for r in ff.footfall_vs_sales(by_mall, sales).collect()}
     assert got == {"PVT": (Decimal("75.00"), 0.75), "LGB": (Decimal("10.00"), None)}
+
+
+def test_footfall_upsert_rewrites_only_restated_days(spark, sf001, scratch_dir):
+    from pyspark.sql import functions as F
+
+    from malltide.sinks.tablestore import TableStore
+
+    api = spark.read.parquet(f"{sf001}/api_responses.parquet")
+    store = TableStore(spark, scratch_dir)
+    first = ff.run_footfall_load(store, api, datetime(2025, 6, 15, 0, 1))
+    n = first.table.count()
+    days = sorted(r[0] for r in first.table.select("dia").distinct().collect())
+    untouched = days[0]
+    folder = f"dia={untouched.isoformat()}/"
+
+    def files():
+        return {f for f in spark.read.parquet(f"{scratch_dir}/{ff.FOOTFALL}").inputFiles()
+                if folder in f}
+
+    before = files()
+    assert before
+    # A later fetch restating only the last day: earlier days keep their files.
+    last_day = api.where(F.col("endpoint") != "counter").unionByName(
+        api.where(F.col("endpoint") == "counter").where(
+            F.col("body").contains(days[-1].strftime("%Y-%m-%d"))))
+    second = ff.run_footfall_load(store, last_day, datetime(2025, 6, 16, 0, 1))
+    counts = second.counts.collect()[0]
+    assert counts.n_inserted == 0
+    assert second.table.count() == n
+    assert files() == before
+    # Creation times were set on insert and kept on update.
+    assert {r[0] for r in second.table.select("dt_criacao").distinct().collect()} == \
+        {datetime(2025, 6, 15, 0, 1)}
