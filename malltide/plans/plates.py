@@ -482,3 +482,72 @@ SELECT ds_status, count(*) AS n_plates, max(nr_tentativas) AS max_attempts,
        max(epoch(TIMESTAMP '2025-06-15 10:00:00') - epoch(dt_insercao)) / 3600.0 AS oldest_age_hours
 FROM plate_queue GROUP BY ds_status
 """
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# What the plate queries return at their default parameters, as plain SQL over
+# the source tables; tests compare each with the matching function above.
+
+_COMPACT = "upper(replace(replace(placa, '-', ''), ' ', ''))"
+_VALID = "'^([A-Z]{3}[0-9]{4}|[A-Z]{3}[0-9][A-Z][0-9]{2})$'"
+_QUEUE_KEY = "upper(trim(replace(placa, '-', '')))"
+
+VALIDATE_PLATE_READS_SQL = f"""
+SELECT id_leitura, c AS placa_limpa,
+       CASE WHEN regexp_matches(c, {_VALID}) THEN c END AS placa_valida,
+       CASE WHEN regexp_matches(c, {_VALID}) THEN substr(c, 1, 3) || '-' || substr(c, 4) END
+         AS placa_formatada
+FROM (SELECT id_leitura, {_COMPACT} AS c FROM plate_reads)
+"""
+
+PLATE_INTAKE_SQL = f"""
+WITH c AS (
+  SELECT DISTINCT {_QUEUE_KEY} AS p FROM plate_reads
+  WHERE placa IS NOT NULL AND length({_QUEUE_KEY}) BETWEEN 7 AND 10
+)
+SELECT p AS ds_placa, 'N' AS ds_status, CAST(NULL AS VARCHAR) AS ds_motivo_erro,
+       0 AS nr_tentativas, CAST(NULL AS TIMESTAMP) AS dt_coleta,
+       TIMESTAMP '2025-06-15 01:00:00' AS dt_insercao
+FROM c WHERE NOT EXISTS (SELECT 1 FROM plate_queue q WHERE q.ds_placa = c.p)
+"""
+
+PLATE_SOURCE_SUMMARY_SQL = f"""
+WITH k AS (
+  SELECT ds_origem, {_QUEUE_KEY} AS p,
+         coalesce(length({_QUEUE_KEY}) BETWEEN 7 AND 10, false) AS kept
+  FROM plate_reads
+), f AS (
+  SELECT k.*, kept AND NOT EXISTS (SELECT 1 FROM plate_queue q WHERE q.ds_placa = k.p) AS is_new
+  FROM k
+), g AS (
+  SELECT ds_origem, count(*) AS n_reads, count(*) FILTER (WHERE kept) AS n_kept,
+         count(DISTINCT p) FILTER (WHERE kept) AS n_plates,
+         count(DISTINCT p) FILTER (WHERE is_new) AS n_new
+  FROM f GROUP BY GROUPING SETS ((ds_origem), ())
+)
+SELECT ds_origem, n_reads, n_kept, n_plates, n_new,
+       CASE WHEN n_plates > 0 THEN 100.0 * n_new / n_plates END AS pct_new
+FROM g
+"""
+
+_PRIORITY = """
+SELECT * FROM plate_queue WHERE ds_status IN ('P', 'E', 'N')
+ORDER BY CASE ds_status WHEN 'P' THEN 0 WHEN 'E' THEN 1 ELSE 2 END,
+         dt_insercao DESC NULLS LAST, ds_placa
+LIMIT 10
+"""
+
+PRIORITY_BATCH_SQL = _PRIORITY
+
+CLAIM_BATCH_SQL = f"""
+WITH b AS ({_PRIORITY})
+SELECT q.ds_placa,
+       CASE WHEN b.ds_placa IS NOT NULL THEN 'P' ELSE q.ds_status END AS ds_status,
+       q.ds_motivo_erro,
+       CASE WHEN b.ds_placa IS NOT NULL THEN q.nr_tentativas + 1 ELSE q.nr_tentativas END
+         AS nr_tentativas,
+       CASE WHEN b.ds_placa IS NOT NULL THEN TIMESTAMP '2025-06-15 10:00:00' ELSE q.dt_coleta END
+         AS dt_coleta,
+       q.dt_insercao
+FROM plate_queue q LEFT JOIN b ON b.ds_placa = q.ds_placa
+"""

@@ -387,3 +387,28 @@ def vehicle_fact_stats_at(spark, root):
 def mall_visitor_vehicle_value_at(spark, root):
     return mall_visitor_vehicle_value(_tables(spark, root).plate_reads,
                                       vehicle_fact_rows_at(spark, root))
+
+
+# Reference SQL (DuckDB) for the catalogue price parse, compared with
+# ``catalog_price_parse`` by the tests.
+CATALOG_PRICE_PARSE_SQL = """
+WITH c AS (
+  SELECT *, string_split(lower(reference_month), ' de ') AS parts FROM vehicle_catalog
+  WHERE year_code IS NOT NULL
+)
+SELECT brand_code, model_code, year_code,
+  TRY_CAST(CASE WHEN contains(year_code, '-') THEN split_part(year_code, '-', 1)
+                ELSE split_part(year_label, ' ', 1) END AS INTEGER) AS ano,
+  CASE WHEN contains(year_code, '-') THEN substr(year_code, strpos(year_code, '-') + 1)
+       ELSE '1' END AS fuel_code,
+  CASE WHEN price_text IS NULL THEN CAST(0 AS DECIMAL(15,2))
+       ELSE TRY_CAST(replace(replace(trim(replace(price_text, 'R$', '')), '.', ''), ',', '.')
+                     AS DECIMAL(15,2)) END AS price,
+  CASE WHEN len(parts) = 2 AND list_position(['janeiro', 'fevereiro', 'março', 'abril', 'maio',
+         'junho', 'julho', 'agosto', 'setembro', 'outubro', 'novembro', 'dezembro'],
+         trim(parts[1])) > 0
+       THEN list_position(['janeiro', 'fevereiro', 'março', 'abril', 'maio', 'junho', 'julho',
+         'agosto', 'setembro', 'outubro', 'novembro', 'dezembro'], trim(parts[1])) END AS mes,
+  CASE WHEN len(parts) = 2 THEN TRY_CAST(trim(parts[2]) AS INTEGER) END AS ano_ref
+FROM c
+"""
