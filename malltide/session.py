@@ -88,3 +88,29 @@ def checkpointed(df):
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint()
+
+
+def configure_for_scale(spark: SparkSession, input_bytes: int,
+                        target_partition_bytes: int = 256 * 1024 * 1024,
+                        max_partitions: int = 40_000) -> dict[str, str]:
+    """Session settings for a run that reads about ``input_bytes``; returns what was set.
+
+    * AQE re-plans joins from runtime sizes, coalesces small shuffle partitions
+      and splits skewed ones (a hot contract, mall or plate);
+    * the initial shuffle partition count gives each partition about
+      ``target_partition_bytes`` of input, so a 100 TB run starts with enough
+      partitions to keep each task's sort and aggregation buffers in memory;
+    * file splits are capped at the same size so scan tasks stay balanced.
+    """
+    partitions = max(200, min(max_partitions, -(-input_bytes // target_partition_bytes)))
+    settings = {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
+    }
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    return settings

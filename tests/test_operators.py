@@ -130,3 +130,18 @@ def test_file_name_examples(spark):
     got = [tuple(r)[1:] for r in L.parse_file_names(df).collect()]
     assert got == [("sales_day", datetime(2025, 1, 1), datetime(2025, 1, 2)), ("sales", None, None),
                    ("a_b", None, None), ("outros", None, None)]
+
+
+def test_configure_for_scale_sizes_partitions(spark):
+    from malltide.session import configure_for_scale
+
+    before = {k: spark.conf.get(k) for k in ("spark.sql.shuffle.partitions",
+                                            "spark.sql.files.maxPartitionBytes")}
+    try:
+        s = configure_for_scale(spark, 100 * 1024 ** 4)
+        assert int(s["spark.sql.shuffle.partitions"]) == 40_000
+        s = configure_for_scale(spark, 1024 ** 3)
+        assert int(s["spark.sql.shuffle.partitions"]) == 200
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
