@@ -240,3 +240,115 @@ def weather_history_at(spark, root):
 
 def weather_rejects_at(spark, root):
     return weather_rejects(_api(spark, root))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# What the weather queries return, as plain SQL over the landed responses
+# (DuckDB JSON functions); tests compare each with the matching function above.
+
+
+def _sql_text(j: str, path: str) -> str:
+    return f"coalesce(json_type({j}, '{path}') = 'VARCHAR', false)"
+
+
+def _sql_int(j: str, path: str) -> str:
+    t, s = f"json_type({j}, '{path}')", f"json_extract_string({j}, '{path}')"
+    return (f"coalesce({t} IN ('UBIGINT', 'BIGINT') OR ({t} = 'VARCHAR' AND "
+            f"regexp_matches({s}, '^[+-]?[0-9]+$')) OR ({t} = 'DOUBLE' AND "
+            f"TRY_CAST({s} AS DOUBLE) = floor(TRY_CAST({s} AS DOUBLE))), false)")
+
+
+def _sql_number(j: str, path: str) -> str:
+    t, s = f"json_type({j}, '{path}')", f"json_extract_string({j}, '{path}')"
+    return (f"coalesce({t} IN ('UBIGINT', 'BIGINT', 'DOUBLE') OR ({t} = 'VARCHAR' AND "
+            f"regexp_matches({s}, '^\\s*[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?\\s*$') "
+            f"AND TRY_CAST({s} AS DOUBLE) IS NOT NULL), false)")
+
+
+_ELEMENT_OK = " AND ".join(
+    [_sql_text("e", f"$.{f}") for f in ELEMENT_TEXT]
+    + [_sql_int("e", f"$.{f}") for f in ELEMENT_INT]
+    + [_sql_number("e", f"$.{f}") for f in ELEMENT_NUMBER])
+
+_CHECKED = f"""
+docs AS (
+  SELECT DISTINCT service, endpoint, request_key, attempt, page_offset, http_status, body,
+                  request_params, requested_at
+  FROM api_responses WHERE service = 'weather'
+),
+checked AS (
+  SELECT request_key, requested_at, body,
+    CASE
+      WHEN http_status IS NULL OR http_status <> 200 THEN 'http'
+      WHEN NOT coalesce(json_valid(body), false) OR coalesce(json_type(body), '') <> 'OBJECT'
+           OR coalesce(json_type(body, '$.valid_key'), '') <> 'BOOLEAN'
+           OR json_extract_string(body, '$.valid_key') <> 'true' THEN 'invalid_key'
+      WHEN NOT ({_sql_text("body", "$.results.city")} AND {_sql_number("body", "$.results.temp")}
+                AND {_sql_int("body", "$.results.humidity")}
+                AND coalesce(json_type(body, '$.results.forecast') = 'ARRAY', false)
+                AND coalesce(list_bool_and(list_transform(
+                      json_extract(body, '$.results.forecast[*]'), lambda e: {_ELEMENT_OK})), true))
+        THEN 'schema'
+    END AS reason
+  FROM docs
+)
+"""
+
+
+def _sql_int_value(j: str, path: str) -> str:
+    return f"CAST(trunc(TRY_CAST(json_extract_string({j}, '{path}') AS DOUBLE)) AS INTEGER)"
+
+
+_ROW = f"""
+  TRY_CAST(request_key AS INTEGER) AS id_cidade,
+  coalesce(json_extract_string(body, '$.results.latitude'),
+           json_extract_string(body, '$.results.lat')) AS nr_latitude,
+  coalesce(json_extract_string(body, '$.results.longitude'),
+           json_extract_string(body, '$.results.lon')) AS nr_longitude,
+  TRY_CAST(json_extract_string(body, '$.results.temp') AS DOUBLE) AS nr_temperatura_atual,
+  {_sql_int_value("body", "$.results.humidity")} AS nr_umidade_atual,
+  CAST(try_strptime(json_extract_string(e, '$.full_date'), '%d/%m/%Y') AS DATE) AS dt_previsao,
+  json_extract_string(e, '$.date') AS ds_data_formatada,
+  json_extract_string(e, '$.full_date') AS ds_data_completa,
+  json_extract_string(e, '$.weekday') AS ds_dia_semana,
+  {_sql_int_value("e", "$.max")} AS nr_temp_maxima,
+  {_sql_int_value("e", "$.min")} AS nr_temp_minima,
+  {_sql_int_value("e", "$.humidity")} AS nr_umidade,
+  {_sql_int_value("e", "$.cloudiness")} AS nr_nebulosidade,
+  TRY_CAST(json_extract_string(e, '$.rain') AS DOUBLE) AS nr_chuva_mm,
+  {_sql_int_value("e", "$.rain_probability")} AS nr_prob_chuva,
+  json_extract_string(e, '$.wind_speedy') AS ds_vento_velocidade,
+  json_extract_string(e, '$.sunrise') AS ds_horario_nascer_sol,
+  json_extract_string(e, '$.sunset') AS ds_horario_por_sol,
+  json_extract_string(e, '$.moon_phase') AS ds_fase_lua,
+  json_extract_string(e, '$.description') AS ds_descricao_tempo,
+  json_extract_string(e, '$.condition') AS ds_condicao_tempo,
+  requested_at AS dt_coleta_api
+"""
+
+WEATHER_REJECTS_SQL = f"""
+WITH {_CHECKED}
+SELECT DISTINCT request_key, requested_at, reason FROM checked WHERE reason IS NOT NULL
+"""
+
+WEATHER_HISTORY_SQL = f"""
+WITH {_CHECKED},
+firsts AS (
+  SELECT request_key, requested_at, body, json_extract(body, '$.results.forecast[0]') AS e
+  FROM checked WHERE reason IS NULL
+)
+SELECT * FROM (SELECT {_ROW} FROM firsts) WHERE dt_previsao IS NOT NULL
+"""
+
+WEATHER_FORECAST_SQL = f"""
+WITH {_CHECKED},
+newest AS (
+  SELECT * FROM checked WHERE reason IS NULL
+  QUALIFY requested_at = max(requested_at) OVER (PARTITION BY request_key)
+),
+elements AS (
+  SELECT request_key, requested_at, body, unnest(json_extract(body, '$.results.forecast[*]')) AS e
+  FROM newest
+)
+SELECT * FROM (SELECT {_ROW} FROM elements) WHERE dt_previsao IS NOT NULL
+"""
