@@ -203,13 +203,9 @@ def run_weather_load(store: TableStore, api: DataFrame, as_of: datetime) -> Weat
         raise AllDocumentsFailed("every weather document was rejected")
     valid = docs.where(F.col("reason").isNull())
     store.append_batch(HISTORY, forecast_rows(valid, first_only=True), batch)
-    new_forecast = forecast_of(valid)
-    if not new_forecast.isEmpty():
-        forecast = store.replace(FORECAST, new_forecast)
-    elif store.exists(FORECAST):
-        forecast = store.read(FORECAST)
-    else:
-        forecast = new_forecast
+    # The forecast is replaced only when the run produced rows.
+    store.replace_unless_empty(FORECAST, forecast_of(valid))
+    forecast = store.read(FORECAST) if store.exists(FORECAST) else forecast_of(valid)
     return WeatherResult(forecast=forecast, history=store.read_appended(HISTORY),
                          rejects=store.read_appended(REJECTS))
 

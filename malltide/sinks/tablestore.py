@@ -63,17 +63,41 @@ class TableStore:
         df.write.mode("errorifexists").parquet(path)
         return self.spark.read.parquet(path)
 
+    def replace_unless_empty(self, name: str, df: DataFrame) -> int:
+        """Full refresh that keeps the current version when ``df`` has no rows.
+
+        The new version is written first and counted while it is written; an
+        empty result is simply never made current. Returns the row count.
+        """
+        from pyspark.sql import Observation
+        from pyspark.sql import functions as F
+
+        path = f"{self._path(name)}/_staged-{_new_stamp()}"
+        seen = Observation(f"refresh_{name}")
+        df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(path)
+        rows = int(seen.get["rows"])
+        if rows:
+            self.replace(name, self.spark.read.parquet(path))
+        return rows
+
     def create_if_absent(self, name: str, empty: DataFrame) -> None:
         """Create ``name`` with no rows and ``empty``'s schema when it does not exist."""
         if not self.exists(name):
             self.replace(name, empty.where("false"))
 
-    def append_batch(self, name: str, df: DataFrame, batch_id: str) -> None:
-        """Write ``df`` as batch ``batch_id`` of append-only table ``name``.
+    def append_batch(self, name: str, df: DataFrame, batch_id: str) -> int:
+        """Write ``df`` as batch ``batch_id`` of append-only table ``name``; returns its rows.
 
         Rewriting the same batch id replaces that batch, so a replay is harmless.
+        The count is observed while the batch is written (no second job).
         """
-        df.write.mode("overwrite").parquet(f"{self._path(name)}/batch={batch_id}")
+        from pyspark.sql import Observation
+        from pyspark.sql import functions as F
+
+        seen = Observation(f"append_{name}")
+        df.observe(seen, F.count(F.lit(1)).alias("rows")) \
+            .write.mode("overwrite").parquet(f"{self._path(name)}/batch={batch_id}")
+        return int(seen.get["rows"])
 
     def read_appended(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self._path(name)).drop("batch")

@@ -145,3 +145,11 @@ def test_configure_for_scale_sizes_partitions(spark):
     finally:
         for k, v in before.items():
             spark.conf.set(k, v)
+
+
+def test_full_refresh_keeps_table_on_empty_input_and_counts_rows(spark, scratch_dir):
+    store = TableStore(spark, scratch_dir)
+    assert store.replace_unless_empty("f", spark.createDataFrame([(1,), (2,)], "x int")) == 2
+    assert store.replace_unless_empty("f", spark.createDataFrame([], "x int")) == 0
+    assert sorted(r.x for r in store.read("f").collect()) == [1, 2]
+    assert store.append_batch("a", spark.createDataFrame([(1,), (2,), (3,)], "x int"), "b") == 3
