@@ -293,6 +293,31 @@ def settle_vehicle_queue(queue: DataFrame, outcomes: DataFrame) -> DataFrame:
     )
 
 
+def vehicle_priority_batch(queue: DataFrame, n: int = 50) -> DataFrame:
+    """Next ``n`` vehicles to price: in progress first, then retries, then new;
+    newest insert first, key as the tie-break (a top-k, never a full sort)."""
+    rank = F.when(F.col("ds_status") == "P", 0).when(F.col("ds_status") == "E", 1) \
+        .when(F.col("ds_status") == "N", 2)
+    return (
+        queue.where(F.col("ds_status").isin("P", "E", "N"))
+        .orderBy(rank, F.col("dt_insercao").desc_nulls_last(), *[F.col(k).asc() for k in VEHICLE_KEY])
+        .limit(n)
+    )
+
+
+def claim_vehicles(queue: DataFrame, n: int = 50) -> DataFrame:
+    """The whole vehicle queue with its priority batch marked in progress (P)."""
+    # The batch holds at most n keys: broadcasting it is bounded by the parameter.
+    batch = F.broadcast(vehicle_priority_batch(queue, n).select(*VEHICLE_KEY)
+                        .withColumn("_claimed", F.lit(True)))
+    j = queue.join(batch, VEHICLE_KEY, "left")
+    return j.select(
+        *VEHICLE_KEY,
+        F.when(F.col("_claimed"), F.lit("P")).otherwise(F.col("ds_status")).alias("ds_status"),
+        "ds_motivo_erro", "dt_insercao",
+    )
+
+
 # ---------------------------------------------------------------- fact
 
 

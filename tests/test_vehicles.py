@@ -276,3 +276,19 @@ def test_mall_visitor_vehicle_value(spark, sf001):
             assert r.avg_value == pytest.approx(sum(priced) / len(priced))
         else:
             assert r.avg_value is None
+
+
+def test_vehicle_priority_batch_and_claim(spark):
+    from datetime import datetime
+
+    # Made-up pricing queue rows.
+    q = spark.createDataFrame(
+        [("A", "M1", 2020, 2020, "N", None, datetime(2025, 6, 10)),
+         ("A", "M2", 2020, 2021, "E", "no price", datetime(2025, 1, 1)),
+         ("B", "M3", 2019, 2019, "E", "no price", datetime(2025, 3, 1)),
+         ("C", "M4", 2018, 2018, "P", None, datetime(2024, 1, 1)),
+         ("D", "M5", 2017, 2017, "S", None, datetime(2025, 6, 11))],
+        vh.VEHICLE_QUEUE_SCHEMA)
+    assert [r.ds_modelo for r in vh.vehicle_priority_batch(q, 3).collect()] == ["M4", "M3", "M2"]
+    claimed = {r.ds_modelo: r.ds_status for r in vh.claim_vehicles(q, 3).collect()}
+    assert claimed == {"M1": "N", "M2": "P", "M3": "P", "M4": "P", "M5": "S"}
