@@ -355,7 +355,7 @@ def plate_enrichment(queue: DataFrame, api: DataFrame,
 
 
 def plate_queue_rounds(queue: DataFrame, api: DataFrame, k: int = 30, n: int = 10,
-                       t0: datetime = DEFAULT_LOOKUP_AT, checkpoint_every: int = 5) -> DataFrame:
+                       t0: datetime = DEFAULT_LOOKUP_AT, checkpoint_every: int = 1) -> DataFrame:
     """Replay k claim-and-settle rounds, every three minutes from ``t0``.
 
     Round 1 runs on the whole queue: its settle step also moves every plate
