@@ -66,3 +66,14 @@ def restatement_window(as_of: date | datetime, days_back: int) -> tuple[datetime
         datetime(first.year, first.month, first.day, 0, 0, 0),
         datetime(last.year, last.month, last.day, 23, 59, 59),
     )
+
+
+def wall_time(value: datetime):
+    """A wall-clock ``timestamp_ntz`` literal, independent of any time zone setting.
+
+    Built from text, so neither the Python process's zone nor the session's
+    shifts it (a ``datetime`` literal would pass through both).
+    """
+    from pyspark.sql import functions as F
+
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")

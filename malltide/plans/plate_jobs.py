@@ -15,6 +15,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from malltide.functions.periods import wall_time
+
 from malltide.plans import plates as pl
 from malltide.sinks.tablestore import TableStore
 
@@ -94,7 +96,7 @@ def run_plate_enrichment(
     new_queue = pl.plate_enrichment(queue, api, as_of)
     claimed = queue.where(F.col("ds_status").isin(*pl.CLAIMABLE)).select("ds_placa")
     details = pl.vehicle_detail_rows(api).join(claimed, "ds_placa", "left_semi").select(
-        "*", F.lit(as_of).cast("timestamp_ntz").alias("dt_insercao"))
+        "*", wall_time(as_of).alias("dt_insercao"))
     store.append_batch(DETAILS, details, as_of.strftime("%Y%m%d%H%M%S"))
     committed = store.replace(QUEUE, new_queue)
     changed = committed.join(claimed, "ds_placa", "left_semi")

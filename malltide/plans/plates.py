@@ -14,6 +14,8 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from malltide.functions.periods import wall_time
+
 from malltide.session import checkpointed
 
 from malltide.functions.plates import queue_key, usable_queue_key, valid_plate, display_plate
@@ -35,7 +37,7 @@ CLAIMABLE = ("P", "E", "N")
 
 
 def _ts(value: datetime) -> Column:
-    return F.lit(value).cast("timestamp_ntz")
+    return wall_time(value)
 
 
 # ---------------------------------------------------------------- validation

@@ -14,6 +14,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from malltide.functions.periods import wall_time
+
 from malltide.session import checkpointed
 
 from malltide.plans import vehicles as vh
@@ -62,7 +64,7 @@ def run_vehicle_pricing(spark: SparkSession, store: TableStore, catalog: DataFra
     """Price every pending vehicle of the queue and settle it (S, I or E with reason)."""
     queue = store.read(VEHICLE_QUEUE)
     pending = queue.where(F.col("ds_status").isin("P", "E", "N"))
-    stamp = F.lit(as_of).cast("timestamp_ntz")
+    stamp = wall_time(as_of)
     prices = vh.vehicle_pricing(pending, catalog).select(
         "*", stamp.alias("dt_consulta_fipe"), stamp.alias("dt_insercao"))
     batch = as_of.strftime("%Y%m%d%H%M%S")

@@ -19,6 +19,8 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from malltide.functions.periods import wall_time
+
 from malltide.session import checkpointed
 
 from malltide.functions.plates import compact_plate, valid_plate
@@ -70,7 +72,7 @@ def vehicle_consolidation(details: DataFrame, existing: DataFrame | None = None,
         *VEHICLE_KEY,
         F.lit("N").alias("ds_status"),
         F.lit(None).cast("string").alias("ds_motivo_erro"),
-        F.lit(as_of).cast("timestamp_ntz").alias("dt_insercao"),
+        wall_time(as_of).alias("dt_insercao"),
     )
 
 
