@@ -9,8 +9,8 @@ rare tokens first, so few unlike documents meet.
    sets go on.
 2. Sets that share a first token of the first order form groups. Groups with the
    same members are one.
-3. Pairs of group members are checked, first against the prefixes of the other
-   orders, then in full. As only connected groups are asked for, each set is
+3. Pairs of group members are checked: by a short profile of each set, by the
+   prefixes of the other orders, then in full. As only connected groups are asked for, each set is
    first compared with one leader of its group; members that are connected
    by then need no comparison. What is still apart is compared pair by pair, so no
    link is missed, while a large group of near copies costs one comparison each.
@@ -56,6 +56,22 @@ def first_tokens(tokens: np.ndarray, commonness: np.ndarray, order: int, percent
     return tokens[np.argpartition(rank, n - 1)[:n]]
 
 
+def profile(tokens: np.ndarray) -> bytes:
+    """How many tokens of a set fall in each of 2**k cells, with about two in each."""
+    bits = max(3, len(tokens).bit_length() - 1)
+    cells = (tokens >> np.uint64(64 - bits)).astype(np.intp)
+    return np.minimum(255, np.bincount(cells, minlength=1 << bits)).astype(np.uint8).tobytes()
+
+
+def may_be_similar(a: bytes, b: bytes, size_a: int, size_b: int, percent: int) -> bool:
+    """False only if two sets are unlike: their profiles differ by more tokens than similar sets do."""
+    if 100 * min(size_a, size_b) < percent * max(size_a, size_b):
+        return False
+    cells = min(len(a), len(b))
+    x, y = (np.frombuffer(p, dtype=np.uint8).reshape(cells, -1).sum(axis=1, dtype=np.int64) for p in (a, b))
+    return (100 + percent) * int(np.abs(x - y).sum()) <= (100 - percent) * (size_a + size_b)
+
+
 def similar(a: np.ndarray, b: np.ndarray, commonness: np.ndarray, percent: int) -> bool:
     """Whether two sets are similar. The prefixes of the other orders must meet before all tokens are compared."""
     if 100 * min(len(a), len(b)) < percent * max(len(a), len(b)):
@@ -72,19 +88,21 @@ def similar(a: np.ndarray, b: np.ndarray, commonness: np.ndarray, percent: int)
 
 
 def count_shingles(docs: DataFrame) -> tuple[DataFrame, np.ndarray]:
-    """Stored (doc_id, n_shingles, set_key) of each document, and how common each cell of the sketch is."""
+    """Stored (doc_id, n_shingles, set_key, profile) of each document, and how common each cell of the sketch is."""
     import pyarrow as pa
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
+    names = ["doc_id", "n_shingles", "set_key", "profile", "slot", "counts"]
 
     def read(batches):
         sketch = np.zeros(1 << SKETCH_BITS, dtype=np.int64)
         ids = None
         for batch in batches:
-            ids, sizes, keys, held, waiting = batch.column(0), [], [], [], 0
+            ids, sizes, keys, profiles, held, waiting = batch.column(0), [], [], [], [], 0
             for tokens in shingle_sets(batch.column(1)):
                 sizes.append(len(tokens))
                 keys.append(set_key(tokens) if len(tokens) else None)
+                profiles.append(profile(tokens) if len(tokens) else None)
                 held.append(tokens)
                 waiting += len(tokens)
                 if waiting > 1 << 20:
@@ -94,18 +112,17 @@ def count_shingles(docs: DataFrame) -> tuple[DataFrame, np.ndarray]:
                 sketch += np.bincount(cell_of(np.concatenate(held)), minlength=len(sketch))
             nothing = pa.nulls(len(sizes))
             yield pa.RecordBatch.from_arrays(
-                [ids, pa.array(sizes, pa.int64()), pa.array(keys, pa.int64()), nothing.cast(pa.int32()),
-                 nothing.cast(pa.binary())], ["doc_id", "n_shingles", "set_key", "slot", "counts"])
+                [ids, pa.array(sizes, pa.int64()), pa.array(keys, pa.int64()), pa.array(profiles, pa.binary()),
+                 nothing.cast(pa.int32()), nothing.cast(pa.binary())], names)
         if ids is not None:
             slots = [part.astype("<u4").tobytes() for part in np.split(sketch, SKETCH_SLOTS)]
             nothing = pa.nulls(SKETCH_SLOTS)
             yield pa.RecordBatch.from_arrays(
-                [nothing.cast(ids.type), nothing.cast(pa.int64()), nothing.cast(pa.int64()),
-                 pa.array(range(SKETCH_SLOTS), pa.int32()), pa.array(slots, pa.binary())],
-                ["doc_id", "n_shingles", "set_key", "slot", "counts"])
+                [nothing.cast(ids.type), nothing.cast(pa.int64()), nothing.cast(pa.int64()), nothing.cast(pa.binary()),
+                 pa.array(range(SKETCH_SLOTS), pa.int32()), pa.array(slots, pa.binary())], names)
 
     read_once = stored(docs.select("doc_id", "text").mapInArrow(
-        read, f"doc_id {id_type}, n_shingles long, set_key long, slot int, counts binary"), "shingle-counts")
+        read, f"doc_id {id_type}, n_shingles long, set_key long, profile binary, slot int, counts binary"), "shingle-counts")
 
     def add(rows):
         import pandas as pd
@@ -181,7 +198,10 @@ def meeting_sets(docs: DataFrame, commonness: np.ndarray, n_tokens: int, percent
 
 
 def sets_of(docs: DataFrame, counted: DataFrame, keys: DataFrame) -> DataFrame:
-    """Stored (set_key, tokens) for ``keys``, each from one document that has the set."""
+    """Stored (set_key, tokens) for ``keys``, each from a document that has the set.
+
+    A set comes up again for each equal row of that document, which does no harm.
+    """
     import pyarrow as pa
 
     holders = (counted.join(keys, "set_key").groupBy("set_key").agg(F.min("doc_id").alias("holder")))
@@ -196,7 +216,7 @@ def sets_of(docs: DataFrame, counted: DataFrame, keys: DataFrame) -> DataFrame:
     texts = docs.join(holders, F.col("doc_id").eqNullSafe(F.col("holder"))).select(
         F.col("set_key").alias("wanted"), "text")
     found = texts.mapInArrow(read, "wanted long, set_key long, tokens binary")
-    return stored(found.where("wanted = set_key").select("set_key", "tokens").dropDuplicates(["set_key"]), "shingle-sets")
+    return stored(found.where("wanted = set_key").select("set_key", "tokens"), "shingle-sets")
 
 
 def group_similar(docs: DataFrame, percent: int = 75) -> DataFrame:
@@ -213,7 +233,16 @@ def group_similar(docs: DataFrame, percent: int = 75) -> DataFrame:
     counted, commonness = count_shingles(docs)
     n_tokens = counted.agg(F.sum("n_shingles")).first()[0] or 0
     meetings = meeting_sets(docs, commonness, n_tokens, percent)
-    sets = sets_of(docs, counted, meetings.select("set_key").distinct())
+    met = meetings.select("set_key").distinct()
+    sets = sets_of(docs, counted, met)
+    profiles = stored(counted.join(met, "set_key").groupBy("set_key").agg(
+        F.any_value("n_shingles").alias("size"), F.any_value("profile").alias("profile")), "profiles")
+
+    def prefilter(batches):
+        for rows in batches:
+            keep = [may_be_similar(*pair, percent) for pair in zip(
+                rows["profile_a"], rows["profile_b"], rows["size_a"], rows["size_b"], strict=True)]
+            yield rows.loc[keep, ["a", "b"]]
 
     def check(batches):
         for rows in batches:
@@ -221,9 +250,16 @@ def group_similar(docs: DataFrame, percent: int = 75) -> DataFrame:
                     for a, b in zip(rows["tokens_a"], rows["tokens_b"], strict=True)]
             yield rows.loc[keep, ["a", "b"]]
 
+    def with_both(pairs: DataFrame, table: DataFrame) -> DataFrame:
+        """Add the columns of ``table`` for both sets of each pair."""
+        for side in "ab":
+            pairs = pairs.join(table.select(*[F.col(c).alias(side if c == "set_key" else f"{c}_{side}")
+                                              for c in table.columns]), side)
+        return pairs
+
     def linked(pairs: DataFrame) -> DataFrame:
-        tokens = {x: sets.select(F.col("set_key").alias(x), F.col("tokens").alias(f"tokens_{x}")) for x in "ab"}
-        return pairs.join(tokens["a"], "a").join(tokens["b"], "b").mapInPandas(check, "a long, b long")
+        likely = stored(with_both(pairs, profiles).mapInPandas(prefilter, "a long, b long"), "likely-pairs")
+        return with_both(likely, sets).mapInPandas(check, "a long, b long")
 
     group = F.coalesce("component", "set_key")
     links, groups = None, None
