@@ -65,3 +65,19 @@ def hashed_share(*columns: str, seed: int) -> Column:
 def sampled(df: DataFrame, rows: int, key: str, seed: int) -> DataFrame:
     """About ``rows`` rows of ``df``, chosen by a hash of ``key``; all if there are fewer."""
     return df.where(hashed_share(key, seed=seed) < rows / max(1, df.count()))
+
+
+def pair_tiles(members: DataFrame, group: str, member: str, slice_rows: int) -> DataFrame:
+    """Deal groups of any size to tiles in which every pair of members meets.
+
+    Groups are split into slices of about ``slice_rows`` members; a tile holds one
+    slice or two. Adds tile and slice; two members of a tile with two slices are a
+    pair of that tile only if their slices differ. Groups of one member go.
+    """
+    sizes = members.groupBy(group).agg(F.count(F.lit(1)).alias("members")).where("members > 1").select(
+        group, F.ceil(F.col("members") / slice_rows).cast("int").alias("slices"))
+    return (members.join(sizes, group)
+            .withColumn("slice", F.pmod(F.xxhash64(member), F.col("slices")).cast("int"))
+            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
+            .withColumn("tile", F.xxhash64(group, F.least("slice", "other"), F.greatest("slice", "other")))
+            .drop("slices", "other"))

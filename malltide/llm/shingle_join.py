@@ -22,7 +22,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from malltide.llm.common import stored
+from malltide.llm.common import pair_tiles, stored
 from malltide.llm.components import connected_components
 from malltide.llm.shingles import mix, shingle_sets
 from malltide.session import ship_package
@@ -31,8 +31,9 @@ from malltide.sources.tables import read_table
 SKETCH_BITS = 20
 SKETCH_SLOTS = 64
 ORDERS = 3
-LEADER_ROUNDS = 2
 PART_TOKENS = 500_000
+TILE_SETS = 1024
+TILE_CALLS = 1024
 
 
 def set_key(tokens: np.ndarray) -> int:
@@ -72,6 +73,31 @@ def may_be_similar(a: bytes, b: bytes, size_a: int, size_b: int, percent: int) -
     return (100 + percent) * int(np.abs(x - y).sum()) <= (100 - percent) * (size_a + size_b)
 
 
+def likely_pairs(rows, percent: int):
+    """Pairs (a, b, difference of profiles) of sets in a tile that may be similar and are not yet connected."""
+    keys, groups, sizes = (rows[c].to_numpy() for c in ("set_key", "of", "size"))
+    slices, widths = rows["slice"].to_numpy(), np.array([len(p) for p in rows["profile"]])
+    two_slices = len(np.unique(slices)) > 1
+    found = []
+    for width in np.unique(widths):
+        # Sets of similar size have profiles of the same width or of twice that.
+        around = np.flatnonzero((widths == width) | (widths == 2 * width))
+        folded = np.stack([np.frombuffer(rows["profile"].iloc[i], dtype=np.uint8).reshape(width, -1)
+                           .sum(axis=1, dtype=np.int16) for i in around])
+        for k in np.flatnonzero(widths[around] == width):
+            i = around[k]
+            fits = (groups[around] != groups[i]) & (100 * np.minimum(sizes[around], sizes[i])
+                                                    >= percent * np.maximum(sizes[around], sizes[i]))
+            fits &= (widths[around] > width) | (keys[around] > keys[i])
+            if two_slices:
+                fits &= slices[around] != slices[i]
+            near = np.flatnonzero(fits)
+            apart = np.abs(folded[near] - folded[k]).sum(axis=1, dtype=np.int64)
+            likely = (100 + percent) * apart <= (100 - percent) * (sizes[around[near]] + sizes[i])
+            found += [(keys[i], keys[j], d) for j, d in zip(around[near[likely]], apart[likely], strict=True)]
+    return found
+
+
 def similar(a: np.ndarray, b: np.ndarray, commonness: np.ndarray, percent: int) -> bool:
     """Whether two sets are similar. The prefixes of the other orders must meet before all tokens are compared."""
     if 100 * min(len(a), len(b)) < percent * max(len(a), len(b)):
@@ -257,33 +283,44 @@ def group_similar(docs: DataFrame, percent: int = 75) -> DataFrame:
                                               for c in table.columns]), side)
         return pairs
 
-    def linked(pairs: DataFrame) -> DataFrame:
-        likely = stored(with_both(pairs, profiles).mapInPandas(prefilter, "a long, b long"), "likely-pairs")
-        return with_both(likely, sets).mapInPandas(check, "a long, b long")
+    def compare_tiles(rows):
+        import pandas as pd
+
+        pairs = [pair for _, tile in rows.groupby("tile") if len(tile) > 1 for pair in likely_pairs(tile, percent)]
+        return pd.DataFrame(pairs, columns=["a", "b", "apart"], dtype="int64")
+
+    def compare_nearest(rows):
+        return compare_tiles(rows).sort_values(["a", "apart", "b"]).drop_duplicates("a")
 
     group = F.coalesce("component", "set_key")
     links, groups = None, None
-    for round_ in range(LEADER_ROUNDS + 1):
+    for step in ("leader", "nearest", "all"):
         now = meetings.withColumn("of", F.col("set_key"))
         if groups is not None:
             now = meetings.join(groups.withColumnRenamed("node", "set_key"), "set_key", "left").select(
                 "meeting", "set_key", group.alias("of"))
         apart = now.groupBy("meeting").agg(F.min("of").alias("low"), F.max("of").alias("high"), F.min(F.struct(
-            F.xxhash64("set_key", F.lit(round_)), "set_key", "of")).alias("leader")).where("low != high")
+            F.xxhash64("set_key"), "set_key", "of")).alias("leader")).where("low != high")
         apart = stored(apart.select("meeting", "leader"), "groups-apart")
         if apart.isEmpty():
             break
         now = now.join(apart, "meeting")
-        if round_ < LEADER_ROUNDS:
+        if step == "leader":
             # The leader that a set meets most often is the likeliest to be similar.
             pairs = (now.where("of != leader.of").groupBy("set_key", F.col("leader.set_key").alias("b")).count()
                      .groupBy("set_key").agg(F.max_by("b", F.struct("count", "b")).alias("b"))
                      .select(F.col("set_key").alias("a"), "b"))
+            likely = with_both(pairs, profiles).mapInPandas(prefilter, "a long, b long")
         else:
-            other = now.select("meeting", F.col("set_key").alias("b"), F.col("of").alias("of_b"))
-            pairs = now.join(other, "meeting").where("of != of_b and set_key < b").select(
-                F.col("set_key").alias("a"), "b").distinct()
-        found = stored(linked(pairs), "similar-sets")
+            tiles = pair_tiles(now.select("meeting", "set_key", "of"), "meeting", "set_key", TILE_SETS)
+            calls = tiles.drop("meeting").join(profiles, "set_key").groupBy(F.pmod("tile", F.lit(TILE_CALLS)).alias("call"))
+            if step == "nearest":
+                likely = calls.applyInPandas(compare_nearest, "a long, b long, apart long").groupBy("a").agg(
+                    F.min_by("b", F.struct("apart", "b")).alias("b"))
+            else:
+                likely = calls.applyInPandas(compare_tiles, "a long, b long, apart long").select("a", "b").distinct()
+        likely = stored(likely, "likely-pairs")
+        found = stored(with_both(likely, sets).mapInPandas(check, "a long, b long"), "similar-sets")
         links = found if links is None else links.union(found)
         groups = connected_components(links)
 

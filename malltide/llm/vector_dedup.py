@@ -16,7 +16,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from malltide.llm.common import stored
+from malltide.llm.common import pair_tiles, stored
 from malltide.llm.components import connected_components
 from malltide.session import ship_package
 from malltide.sources.tables import read_table
@@ -104,14 +104,7 @@ def link_vectors(vectors: DataFrame, threshold: float = 0.98) -> DataFrame:
     hashed = stored(classes.withColumn("buckets", buckets("embedding")), "hashed-vectors")
     placed = hashed.select("vec_id", F.posexplode("buckets").alias("table", "bucket"), "label").withColumn(
         "bucket", F.xxhash64("label", "table", "bucket"))
-    sizes = placed.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select(
-        "bucket", F.ceil(F.col("n") / SLICE).cast("int").alias("slices"))
-    row = F.col("slice")
-    tiles = (placed.join(sizes, "bucket")
-             .withColumn("slice", F.pmod(F.xxhash64("vec_id"), F.col("slices")).cast("int"))
-             .withColumn("with", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
-             .select("vec_id", "table", "slice", F.xxhash64(
-                 "bucket", F.least(row, F.col("with")), F.greatest(row, F.col("with"))).alias("tile")))
+    tiles = pair_tiles(placed, "bucket", "vec_id", SLICE).select("vec_id", "table", "slice", "tile")
     work = tiles.join(hashed.select("vec_id", "embedding", "copies", "buckets"), "vec_id")
     # Small tiles share a task's call; a tile is never split.
     n_cells = max(64, -(-hashed.count() * TABLES // 4096))
