@@ -11,8 +11,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Valid plate shapes, old format then regional format.
-OLD_PLATE = "^[A-Z]{3}[0-9]{4}$"
-REGIONAL_PLATE = "^[A-Z]{3}[0-9][A-Z][0-9]{2}$"
+OLD_PLATE = "^[A-Z]{3}[0-9]{4}\\z"
+REGIONAL_PLATE = "^[A-Z]{3}[0-9][A-Z][0-9]{2}\\z"
 
 
 def queue_key(raw: Column) -> Column:

@@ -48,7 +48,7 @@ def clean_year(doc: Column, path: str, low: int = 1900, high: int = 2100) -> Col
     num = F.try_variant_get(doc, path, "double")
     year = (
         F.when(t == "STRING", from_text)
-        .when(is_json_number(t) & ~F.isnan(num), num.cast("long").cast("int"))
+        .when(is_json_number(t) & (num >= low) & (num < high + 1), num.cast("int"))
     )
     return F.when(year.between(low, high), year)
 

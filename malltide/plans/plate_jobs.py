@@ -97,7 +97,8 @@ def run_plate_enrichment(
     claimed = queue.where(F.col("ds_status").isin(*pl.CLAIMABLE)).select("ds_placa")
     details = pl.vehicle_detail_rows(api).join(claimed, "ds_placa", "left_semi").select(
         "*", wall_time(as_of).alias("dt_insercao"))
-    store.append_batch(DETAILS, details, as_of.strftime("%Y%m%d%H%M%S"))
+    store.append_new(DETAILS, details, as_of.strftime("%Y%m%d%H%M%S"),
+                     [c for c in details.columns if c != "dt_insercao"])
     committed = store.replace(QUEUE, new_queue)
     changed = committed.join(claimed, "ds_placa", "left_semi")
     counts = changed.groupBy(F.col("ds_status").alias("outcome")).agg(

@@ -65,11 +65,13 @@ def run_vehicle_pricing(spark: SparkSession, store: TableStore, catalog: DataFra
     queue = store.read(VEHICLE_QUEUE)
     pending = queue.where(F.col("ds_status").isin("P", "E", "N"))
     stamp = wall_time(as_of)
-    prices = vh.vehicle_pricing(pending, catalog).select(
+    matches = checkpointed(vh.catalogue_match(pending, catalog))
+    found = vh.priced_matches(matches, catalog)
+    prices = found.select(
         "*", stamp.alias("dt_consulta_fipe"), stamp.alias("dt_insercao"))
     batch = as_of.strftime("%Y%m%d%H%M%S")
-    store.append_batch(PRICES, prices, batch)
-    outcomes = vh.pricing_outcomes(pending, catalog)
+    store.append_new(PRICES, prices, batch, [*vh.PRICE_KEY, "nr_mes_referencia", "nr_ano_referencia"])
+    outcomes = vh.outcomes_of(matches, found)
     committed = store.replace(VEHICLE_QUEUE, vh.settle_vehicle_queue(queue, outcomes))
     counts = outcomes.groupBy(F.col("ds_status").alias("outcome")).agg(
         F.count(F.lit(1)).alias("n_vehicles"))

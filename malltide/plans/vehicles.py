@@ -25,7 +25,6 @@ from malltide.session import checkpointed
 
 from malltide.functions.plates import compact_plate, valid_plate
 from malltide.functions.values import parse_brl, parse_reference_month, title_case
-from malltide.operators.joins import within_rows
 from malltide.plans.plates import vehicle_detail_rows
 
 DEFAULT_CONSOLIDATION_AT = datetime(2025, 6, 15, 11, 0, 0)
@@ -125,19 +124,7 @@ def catalog_price_parse(catalog: DataFrame) -> DataFrame:
     )
 
 
-def _sized(catalog: DataFrame, small: bool | None):
-    """A hint function for frames derived from ``catalog``: broadcast them when the
-    catalogue itself is within the broadcast bound (checked once per call).
-
-    Derived frames (aliases, models, year entries) have at most as many rows as
-    the catalogue times its alias count, so one check covers all of them.
-    """
-    if small is None:
-        small = within_rows(catalog)
-    return (lambda df: F.broadcast(df)) if small else (lambda df: df)
-
-
-def catalogue_match(vehicles: DataFrame, catalog: DataFrame, small: bool | None = None) -> DataFrame:
+def catalogue_match(vehicles: DataFrame, catalog: DataFrame) -> DataFrame:
     """Match each (make, model, model year) to a catalogue model and year entry.
 
     Status S with the matched codes, I for an unknown make or model, E when no
@@ -145,20 +132,19 @@ def catalogue_match(vehicles: DataFrame, catalog: DataFrame, small: bool | None
 
     Plan: the distinct vehicle keys are checkpointed (cutting them off from the
     lookup pipeline that produced them); the catalogue's aliases, models and
-    year entries are hash-joined by broadcast; the best candidate tier and the
+    year entries are joined as their sizes suggest; the best candidate tier and the
     primary model come from windows over each vehicle's candidates, and one
     aggregate per vehicle picks the year entry.
     """
     from pyspark.sql import Window
 
-    hint = _sized(catalog, small)
     v = checkpointed(vehicles.select(*PRICE_KEY).distinct().withColumn(
         "_tokens", F.filter(F.split(F.col("ds_modelo"), " "), lambda t: t != "")))
-    aliases = hint(
+    aliases = (
         catalog.select(F.explode("brand_aliases").alias("ds_marca"), "brand_code")
         .groupBy("ds_marca").agg(F.min("brand_code").alias("brand_code")))
     with_brand = v.join(aliases, "ds_marca", "left")
-    models = hint(
+    models = (
         catalog.select("brand_code", "model_pos", "model_code", "model_label").distinct()
         .withColumn("_label", F.upper("model_label")))
     first_token = F.get(F.col("v._tokens"), 0)
@@ -175,7 +161,7 @@ def catalogue_match(vehicles: DataFrame, catalog: DataFrame, small: bool | None
     tiered = cands.withColumn("_has_all", F.max("_all").over(w)) \
         .where(F.col("_all") | ~F.col("_has_all")) \
         .withColumn("_primary_pos", F.max("model_pos").over(w))
-    years = hint(
+    years = (
         catalog.where(F.col("year_pos").isNotNull()).select(
             "brand_code", "model_code", "year_pos", "year_code", "year_label",
             year_value(F.col("year_code"), F.col("year_label")).alias("_year")))
@@ -194,11 +180,11 @@ def catalogue_match(vehicles: DataFrame, catalog: DataFrame, small: bool | None
             (~is_primary).alias("alt"), "model_pos", "year_pos", "model_code", "model_label",
             "year_code"))).alias("_m"),
     )
-    first_years = hint(
+    first_years = (
         years.groupBy("brand_code", "model_code").agg(
             F.array_join(F.slice(F.array_sort(F.collect_list(F.struct("year_pos", "year_label"))),
                                  1, 10).getField("year_label"), ", ").alias("_years")))
-    brand_models = hint(models.select("brand_code").distinct().withColumn("_has_models", F.lit(True)))
+    brand_models = (models.select("brand_code").distinct().withColumn("_has_models", F.lit(True)))
     out = (
         with_brand.join(brand_models, "brand_code", "left")
         .join(per_vehicle, PRICE_KEY, "left")
@@ -238,12 +224,15 @@ def catalogue_match(vehicles: DataFrame, catalog: DataFrame, small: bool | None
     )
 
 
-def vehicle_pricing(vehicles: DataFrame, catalog: DataFrame, small: bool | None = None) -> DataFrame:
+def vehicle_pricing(vehicles: DataFrame, catalog: DataFrame) -> DataFrame:
     """Audited price rows for every matched vehicle whose catalogue entry has a price."""
-    small = within_rows(catalog) if small is None else small
-    hint = _sized(catalog, small)
-    m = catalogue_match(vehicles, catalog, small).where(F.col("ds_status") == "S")
-    entries = hint(
+    return priced_matches(catalogue_match(vehicles, catalog), catalog)
+
+
+def priced_matches(matches: DataFrame, catalog: DataFrame) -> DataFrame:
+    """``vehicle_pricing`` from the result of ``catalogue_match``."""
+    m = matches.where(F.col("ds_status") == "S")
+    entries = (
         catalog.where(F.col("year_pos").isNotNull() & F.col("price_text").isNotNull()).select(
             F.col("brand_code").alias("cd_marca_fipe"), F.col("model_code").alias("cd_modelo_fipe"),
             F.col("year_pos").alias("_year_pos"), "year_label", "fipe_code", "price_text", "fuel",
@@ -270,10 +259,14 @@ def vehicle_pricing(vehicles: DataFrame, catalog: DataFrame, small: bool | None
 
 def pricing_outcomes(vehicles: DataFrame, catalog: DataFrame) -> DataFrame:
     """Queue outcome per priced key: S priced, I unmapped make or model, E otherwise."""
-    small = within_rows(catalog)
-    m = catalogue_match(vehicles, catalog, small)
-    priced = vehicle_pricing(vehicles, catalog, small).select(*PRICE_KEY).withColumn("_priced", F.lit(True))
-    j = m.join(priced, PRICE_KEY, "left")
+    matches = checkpointed(catalogue_match(vehicles, catalog))
+    return outcomes_of(matches, priced_matches(matches, catalog))
+
+
+def outcomes_of(matches: DataFrame, prices: DataFrame) -> DataFrame:
+    """``pricing_outcomes`` from matches and the price rows found for them."""
+    priced = prices.select(*PRICE_KEY).withColumn("_priced", F.lit(True))
+    j = matches.join(priced, PRICE_KEY, "left")
     status = F.when(F.col("_priced"), F.lit("S")).when(F.col("ds_status") == "I", F.lit("I")) \
         .otherwise(F.lit("E"))
     reason = F.when(F.col("_priced"), F.lit(None)) \

@@ -118,7 +118,7 @@ def forecast_rows(docs: DataFrame, first_only: bool = False) -> DataFrame:
     d = F.col("doc")
 
     def int_of(v, path):
-        return F.try_variant_get(v, path, "double").cast("int")
+        return F.try_variant_get(v, path, "double").try_cast("int")
 
     rows = base.select(
         F.col("request_key").try_cast("int").alias("id_cidade"),
@@ -187,7 +187,7 @@ class WeatherResult:
 
 
 def run_weather_load(store: TableStore, api: DataFrame, as_of: datetime) -> WeatherResult:
-    """Append history, replace the forecast (kept when no new rows), land rejects.
+    """Append history and rejects not stored yet, replace the forecast (kept when no new rows), land rejects.
 
     The run fails only when every document was rejected.
     """
@@ -196,13 +196,13 @@ def run_weather_load(store: TableStore, api: DataFrame, as_of: datetime) -> Weat
     batch = as_of.strftime("%Y%m%d%H%M%S")
     # Validate every document once; rejects, history and forecast all read it.
     docs = checkpointed(weather_documents(api))
-    store.append_batch(REJECTS, rejects_of(docs), batch)
+    store.append_new(REJECTS, rejects_of(docs), batch)
     counts = docs.agg(F.count(F.lit(1)).alias("n"),
                       F.count(F.when(F.col("reason").isNull(), 1)).alias("n_valid")).collect()[0]
     if counts["n"] > 0 and counts["n_valid"] == 0:
         raise AllDocumentsFailed("every weather document was rejected")
     valid = docs.where(F.col("reason").isNull())
-    store.append_batch(HISTORY, forecast_rows(valid, first_only=True), batch)
+    store.append_new(HISTORY, forecast_rows(valid, first_only=True), batch, ["id_cidade", "dt_coleta_api"])
     # The forecast is replaced only when the run produced rows.
     store.replace_unless_empty(FORECAST, forecast_of(valid))
     forecast = store.read(FORECAST) if store.exists(FORECAST) else forecast_of(valid)

@@ -6,6 +6,7 @@ only read (or, where unset, fill in) the settings they need.
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -15,10 +16,9 @@ from pyspark.sql import SparkSession
 def checkpoint_root(spark: SparkSession) -> str:
     """Return the shared checkpoint folder named by the cluster.
 
-    Reads ``spark.checkpoint.dir`` (or the SparkContext's checkpoint dir). Only
-    when neither is set, as in a local test session, a fresh folder is made and
-    registered so that ``DataFrame.checkpoint()`` and written work tables share
-    one place.
+    Reads ``spark.checkpoint.dir`` (or the SparkContext's checkpoint dir). When
+    neither is set, a session on this machine alone gets a fresh folder; on a
+    cluster that is an error, as every executor would write to its own disk.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
@@ -27,6 +27,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         except Exception:
             root = None
     if not root:
+        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="malltide-checkpoints-")
         spark.sparkContext.setCheckpointDir(root)
         spark.conf.set("spark.checkpoint.dir", root)
@@ -91,8 +93,7 @@ def checkpointed(df):
 
 
 def configure_for_scale(spark: SparkSession, input_bytes: int,
-                        target_partition_bytes: int = 256 * 1024 * 1024,
-                        max_partitions: int = 40_000) -> dict[str, str]:
+                        target_partition_bytes: int = 256 * 1024 * 1024) -> dict[str, str]:
     """Session settings for a run that reads about ``input_bytes``; returns what was set.
 
     * AQE re-plans joins from runtime sizes, coalesces small shuffle partitions
@@ -102,7 +103,7 @@ def configure_for_scale(spark: SparkSession, input_bytes: int,
       partitions to keep each task's sort and aggregation buffers in memory;
     * file splits are capped at the same size so scan tasks stay balanced.
     """
-    partitions = max(200, min(max_partitions, -(-input_bytes // target_partition_bytes)))
+    partitions = max(200, -(-input_bytes // target_partition_bytes))
     settings = {
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",

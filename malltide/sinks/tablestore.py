@@ -37,13 +37,19 @@ class TableStore:
         return f"{self.root}/{name}"
 
     def current_version(self, name: str) -> str | None:
-        """Newest committed version of ``name``, from the file listing only (no job)."""
+        """Newest version of ``name`` whose write was completed, from file listings only (no job)."""
         try:
             files = self.spark.read.parquet(self._path(name)).inputFiles()
         except AnalysisException:
             return None
-        versions = [m.group(1) for f in files if (m := _VERSION.search(f))]
-        return max(versions) if versions else None
+        versions = {m.group(1) for f in files if (m := _VERSION.search(f))}
+        return next((v for v in sorted(versions, reverse=True) if self._completed(name, v)), None)
+
+    def _completed(self, name: str, version: str) -> bool:
+        """Whether Spark's marker of a finished write is there."""
+        jvm = self.spark.sparkContext._jvm
+        marker = jvm.org.apache.hadoop.fs.Path(f"{self._path(name)}/v={version}/_SUCCESS")
+        return marker.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(marker)
 
     def exists(self, name: str) -> bool:
         return self.current_version(name) is not None
@@ -99,6 +105,23 @@ class TableStore:
             .write.mode("overwrite").parquet(f"{self._path(name)}/batch={batch_id}")
         return int(seen.get["rows"])
 
+    def append_new(self, name: str, df: DataFrame, batch_id: str, keys: list[str] | None = None) -> int:
+        """``append_batch`` without the rows that an earlier batch has, by ``keys`` (default: all columns).
+
+        A run that stopped after this write can thus be repeated under a later batch id.
+        """
+        from functools import reduce
+
+        from pyspark.sql import functions as F
+
+        if self.has_appended(name):
+            keys = keys or df.columns
+            earlier = self.spark.read.parquet(self._path(name)).where(F.col("batch").cast("string") != batch_id)
+            earlier = earlier.select(*[F.col(k).alias(f"_stored_{k}") for k in keys]).distinct()
+            same = reduce(lambda a, b: a & b, [df[k].eqNullSafe(earlier[f"_stored_{k}"]) for k in keys])
+            df = df.join(earlier, same, "left_anti")
+        return self.append_batch(name, df, batch_id)
+
     def read_appended(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self._path(name)).drop("batch")
 

@@ -143,7 +143,7 @@ def test_camera_dimension(spark, request, folder):
 def test_keyword_lookup_examples(spark):
     from pyspark.sql import functions as F
 
-    df = spark.createDataFrame([("Norte Garten Lagoa",), ("VITÓRIA Shopping",), ("Outro",)], "n string")
+    df = spark.createDataFrame([("Galeria Lagoa Azul",), ("Centro VITÓRIA",), ("Outro",)], "n string")
     got = [tuple(r[0]) if r[0] else None for r in df.select(ff.mall_of_site(F.col("n"))).collect()]
     assert got == [(2, "LGB", "Lagoa Bela"), (1, "PVT", "Parque Vitória"), None]
 

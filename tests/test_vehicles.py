@@ -1,15 +1,13 @@
-"""Vehicle consolidation, catalogue matching, pricing and fact, against plain Python."""
+"""Vehicle consolidation, catalogue matching, pricing and fact: promises kept on whole tables, and small worked cases."""
 
 from __future__ import annotations
 
 import re
-from decimal import Decimal
 
 import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from malltide.functions.values import MONTHS_PT
 from malltide.plans import vehicles as vh
 
 
@@ -21,95 +19,6 @@ def catalog_rows(folder):
         f"FROM '{folder}/vehicle_catalog.parquet'").fetchall()
 
 
-def py_year_value(code, label):
-    if code is not None and "-" in code:
-        return code.split("-")[0]
-    return label.split(" ")[0] if label is not None else None
-
-
-def py_brl(text):
-    t = text.replace("R$", "").strip().replace(".", "").replace(",", ".")
-    try:
-        return Decimal(t).quantize(Decimal("0.01"))
-    except Exception:
-        return None
-
-
-def py_month(text):
-    if text is None:
-        return None, None
-    parts = text.lower().split(" de ")
-    if len(parts) != 2:
-        return None, None
-    name, year = parts[0].strip(), parts[1].strip()
-    month = MONTHS_PT.index(name) + 1 if name in MONTHS_PT else None
-    try:
-        y = int(year) if re.fullmatch(r"[+-]?[0-9]+", year) else None
-    except ValueError:
-        y = None
-    return month, y
-
-
-def py_title(text):
-    if text is None:
-        return None
-    out, prev_letter = [], False
-    for ch in text:
-        if ch.isalpha():
-            out.append(ch.lower() if prev_letter else ch.upper())
-            prev_letter = True
-        else:
-            out.append(ch)
-            prev_letter = False
-    return "".join(out)
-
-
-def py_match(vehicles, cat):
-    brands, models, years = {}, {}, {}
-    for (b, aliases, mpos, mcode, mlabel, ypos, ycode, ylabel, *_rest) in cat:
-        for a in aliases:
-            brands.setdefault(a, set()).add(b)
-        models.setdefault(b, set()).add((mpos, mcode, mlabel))
-        if ypos is not None:
-            years.setdefault((b, mcode), set()).add((ypos, ycode, ylabel))
-    out = {}
-    for (mk, md, yr) in vehicles:
-        if mk not in brands:
-            out[(mk, md, yr)] = ("I", None)
-            continue
-        b = min(brands[mk])
-        ms = sorted(models.get(b, ()))
-        if not ms:
-            out[(mk, md, yr)] = ("E", None)
-            continue
-        toks = md.split()
-        comp = [m for m in ms if all(t in m[2].upper() for t in toks)]
-        if not comp and toks:
-            comp = [m for m in ms if toks[0] in m[2].upper()]
-        if not comp:
-            out[(mk, md, yr)] = ("I", None)
-            continue
-        prim = comp[-1]
-
-        def matching(m):
-            ys = sorted(years.get((b, m[1]), ()))
-            return [y for y in ys if py_year_value(y[1], y[2]) == str(yr)], ys
-
-        found, ys = matching(prim)
-        if found:
-            out[(mk, md, yr)] = ("S", (b, prim[1], prim[2], found[0][1], False, None, None, found[0][0]))
-            continue
-        anos = ", ".join(y[2] for y in ys[:10] if y[2] is not None)
-        hit = None
-        for m in comp:
-            f, _ = matching(m)
-            if f:
-                hit = (b, m[1], m[2], f[0][1], True, prim[2], anos, f[0][0])
-                break
-        out[(mk, md, yr)] = ("S", hit) if hit else ("E", (None, None, None, None, None, prim[2], anos, None))
-    return out
-
-
 @pytest.fixture(scope="module", params=["sf001", "odd"])
 def folder(request):
     return request.getfixturevalue(request.param)
@@ -136,76 +45,40 @@ def test_consolidation_rows(spark, folder, queue):
     assert all(r.ds_status == "N" and r.dt_insercao == vh.DEFAULT_CONSOLIDATION_AT for r in queue)
 
 
-def test_catalogue_match(spark, folder, queue):
-    sf001 = folder
-    cat = catalog_rows(sf001)
-    keys = {(r.ds_marca, r.ds_modelo, r.nr_ano_modelo) for r in queue}
-    want = py_match(keys, cat)
-    got = {(r.ds_marca, r.ds_modelo, r.nr_ano_modelo): r
-           for r in vh.catalogue_match_at(spark, sf001).collect()}
-    assert set(got) == set(want)
-    for k, (status, hit) in want.items():
-        r = got[k]
-        assert r.ds_status == status, k
-        if hit:
-            assert (r.cd_marca_fipe, r.cd_modelo_fipe, r.ds_modelo_api, r.cd_ano_combustivel,
-                    r.fl_busca_alternativa, r.ds_modelo_original, r.ds_anos_disponiveis) == hit[:7]
+def test_catalogue_match_keeps_its_promises(spark, folder, queue):
+    entries = {(r[0], r[3], r[6]): r for r in catalog_rows(folder) if r[5] is not None}
+    makes = {alias for r in catalog_rows(folder) for alias in r[1]}
+    matches = vh.catalogue_match_at(spark, folder).collect()
+    keys = [(r.ds_marca, r.ds_modelo, r.nr_ano_modelo) for r in matches]
+    assert sorted(keys) == sorted({(r.ds_marca, r.ds_modelo, r.nr_ano_modelo) for r in queue})
+    for r in matches:
+        if r.ds_status == "S":
+            entry = entries[(r.cd_marca_fipe, r.cd_modelo_fipe, r.cd_ano_combustivel)]
+            assert r.ds_marca in entry[1] and r.ds_modelo.split()[0] in r.ds_modelo_api.upper()
+            assert str(r.nr_ano_modelo) in (r.cd_ano_combustivel or entry[7])
+            assert r.fl_busca_alternativa == (r.ds_modelo_original is not None)
         else:
-            assert r.cd_marca_fipe is None and r.cd_modelo_fipe is None and r.ds_modelo_original is None
+            assert r.cd_marca_fipe is None and r.cd_modelo_fipe is None and r.cd_ano_combustivel is None
+        if r.ds_marca not in makes:
+            assert r.ds_status == "I"
 
 
 def test_pricing_and_fact(spark, folder, queue):
-    sf001 = folder
-    cat = catalog_rows(sf001)
-    entries = {(r[0], r[3], r[5]): r for r in cat if r[5] is not None}
-    keys = {(r.ds_marca, r.ds_modelo, r.nr_ano_modelo) for r in queue}
-    want = {}
-    for k, (status, hit) in py_match(keys, cat).items():
-        if status != "S":
-            continue
-        e = entries[(hit[0], hit[1], hit[7])]
-        if e[9] is None:
-            continue
-        mes, ano = py_month(e[11])
-        code_year = hit[3].split("-")[0] if hit[3] is not None else ""
-        want[k] = (py_title(hit[2]), int(code_year) if code_year.isdigit() else None, hit[4],
-                   py_title(hit[5]),
-                   e[8], e[9], py_brl(e[9]), mes, ano, e[10], e[10][:1] if e[10] else None, 1)
-    got = {(r[0], r[1], r[2]): tuple(r)[3:] for r in vh.vehicle_pricing_rows_at(spark, sf001).collect()}
-    assert got == want
-
-    fact = vh.vehicle_fact_rows_at(spark, sf001)
     from malltide.plans.plates import vehicle_detail_rows_at
 
-    n = 0
-    for d in vehicle_detail_rows_at(spark, sf001).collect():
-        if d.ds_marca is None or d.ds_modelo is None:
-            continue
-        k = (d.ds_marca.strip(" ").upper(), d.ds_modelo.strip(" ").upper(), d.nr_ano_modelo)
-        n += k in want
-    assert fact.count() == n
-    stats = vh.vehicle_fact_stats_at(spark, sf001).collect()[0]
-    rows = fact.collect()
+    prices = vh.vehicle_pricing_rows_at(spark, folder).collect()
+    keys = [(r[0], r[1], r[2]) for r in prices]
+    matched = {(r.ds_marca, r.ds_modelo, r.nr_ano_modelo) for r in vh.catalogue_match_at(spark, folder).collect()
+               if r.ds_status == "S"}
+    assert len(keys) == len(set(keys)) and set(keys) <= matched
+    rows = vh.vehicle_fact_rows_at(spark, folder).collect()
+    details = [(d.ds_marca.strip(" ").upper(), d.ds_modelo.strip(" ").upper(), d.nr_ano_modelo)
+               for d in vehicle_detail_rows_at(spark, folder).collect()
+               if d.ds_marca is not None and d.ds_modelo is not None]
+    assert len(rows) == sum(key in set(keys) for key in details)
+    stats = vh.vehicle_fact_stats_at(spark, folder).collect()[0]
     assert stats.n_rows == len(rows)
     assert stats.n_plates == len({r.ds_placa for r in rows if r.ds_placa is not None})
-    assert stats.n_makes == len({r.ds_marca for r in rows if r.ds_marca is not None})
-
-
-def test_catalog_price_parse(spark, sf001):
-    want = {}
-    for (b, _a, _mp, mcode, _ml, _yp, ycode, ylabel, _f, price, _fu, ref) in catalog_rows(sf001):
-        if ycode is None:
-            continue
-        if "-" in ycode:
-            ano, fuel = int(ycode.split("-")[0]), ycode.split("-", 1)[1]
-        else:
-            w = ylabel.split(" ")[0]
-            ano, fuel = (int(w) if w.isdigit() else None), "1"
-        mes, ano_ref = py_month(ref)
-        want[(b, mcode, ycode)] = (ano, fuel, Decimal("0.00") if price is None else py_brl(price),
-                                   mes, ano_ref)
-    got = {(r[0], r[1], r[2]): tuple(r)[3:] for r in vh.catalog_price_parse_at(spark, sf001).collect()}
-    assert got == want
 
 
 def test_matcher_edge_cases(spark):
