@@ -9,7 +9,7 @@ rare tokens first, so few unlike documents meet.
    sets go on.
 2. Sets that share a first token of the first order form groups. Groups with the
    same members are one.
-3. Pairs of group members are checked: by a short profile of each set, by the
+3. Pairs of group members are checked: by short profiles of both sets, by the
    prefixes of the other orders, then in full. As only connected groups are asked for, each set is
    first compared with one leader of its group; members that are connected
    by then need no comparison. What is still apart is compared pair by pair, so no
@@ -58,19 +58,31 @@ def first_tokens(tokens: np.ndarray, commonness: np.ndarray, order: int, percent
 
 
 def profile(tokens: np.ndarray) -> bytes:
-    """How many tokens of a set fall in each of 2**k cells, with about two in each."""
-    bits = max(3, len(tokens).bit_length() - 1)
-    cells = (tokens >> np.uint64(64 - bits)).astype(np.intp)
-    return np.minimum(255, np.bincount(cells, minlength=1 << bits)).astype(np.uint8).tobytes()
+    """One bit for each of 2**k cells, four to eight times the tokens: whether an odd number of tokens fall in it."""
+    bits = max(6, len(tokens).bit_length() + 2)
+    cells = np.bincount((tokens & np.uint64((1 << bits) - 1)).astype(np.intp), minlength=1 << bits)
+    return np.packbits((cells & 1).astype(np.uint8), bitorder="little").tobytes()
+
+
+def folded_profile(profile: bytes, width: int) -> np.ndarray:
+    """A profile as it is with fewer cells, ``width`` bytes of them."""
+    return np.bitwise_xor.reduce(np.frombuffer(profile, dtype=np.uint64).reshape(-1, width // 8), axis=0)
+
+
+def within_reach(apart, size_a, size_b, percent: int):
+    """False only where sets are unlike: more tokens are in one of the two than similar sets allow.
+
+    ``apart`` counts the cells in which two profiles differ, never more than those tokens.
+    """
+    smaller, larger = np.minimum(size_a, size_b), np.maximum(size_a, size_b)
+    return (100 * smaller >= percent * larger) & ((100 + percent) * apart <= (100 - percent) * (smaller + larger))
 
 
 def may_be_similar(a: bytes, b: bytes, size_a: int, size_b: int, percent: int) -> bool:
-    """False only if two sets are unlike: their profiles differ by more tokens than similar sets do."""
-    if 100 * min(size_a, size_b) < percent * max(size_a, size_b):
-        return False
-    cells = min(len(a), len(b))
-    x, y = (np.frombuffer(p, dtype=np.uint8).reshape(cells, -1).sum(axis=1, dtype=np.int64) for p in (a, b))
-    return (100 + percent) * int(np.abs(x - y).sum()) <= (100 - percent) * (size_a + size_b)
+    """Whether two profiles allow that their sets are similar."""
+    width = min(len(a), len(b))
+    apart = np.bitwise_count(folded_profile(a, width) ^ folded_profile(b, width)).sum(dtype=np.int64)
+    return bool(within_reach(apart, size_a, size_b, percent))
 
 
 def likely_pairs(rows, percent: int):
@@ -80,10 +92,9 @@ def likely_pairs(rows, percent: int):
     two_slices = len(np.unique(slices)) > 1
     found = []
     for width in np.unique(widths):
-        # Sets of similar size have profiles of the same width or of twice that.
-        around = np.flatnonzero((widths == width) | (widths == 2 * width))
-        folded = np.stack([np.frombuffer(rows["profile"].iloc[i], dtype=np.uint8).reshape(width, -1)
-                           .sum(axis=1, dtype=np.int16) for i in around])
+        most = sizes[widths == width].max()
+        around = np.flatnonzero((widths >= width) & (percent * sizes <= 100 * most))
+        folded = np.stack([folded_profile(rows["profile"].iloc[i], width) for i in around])
         for k in np.flatnonzero(widths[around] == width):
             i = around[k]
             fits = (groups[around] != groups[i]) & (100 * np.minimum(sizes[around], sizes[i])
@@ -92,8 +103,8 @@ def likely_pairs(rows, percent: int):
             if two_slices:
                 fits &= slices[around] != slices[i]
             near = np.flatnonzero(fits)
-            apart = np.abs(folded[near] - folded[k]).sum(axis=1, dtype=np.int64)
-            likely = (100 + percent) * apart <= (100 - percent) * (sizes[around[near]] + sizes[i])
+            apart = np.bitwise_count(folded[near] ^ folded[k]).sum(axis=1, dtype=np.int64)
+            likely = within_reach(apart, sizes[around[near]], sizes[i], percent)
             found += [(keys[i], keys[j], d) for j, d in zip(around[near[likely]], apart[likely], strict=True)]
     return found
 
@@ -114,21 +125,20 @@ def similar(a: np.ndarray, b: np.ndarray, commonness: np.ndarray, percent: int)
 
 
 def count_shingles(docs: DataFrame) -> tuple[DataFrame, np.ndarray]:
-    """Stored (doc_id, n_shingles, set_key, profile) of each document, and how common each cell of the sketch is."""
+    """Stored (doc_id, n_shingles, set_key) of each document, and how common each cell of the sketch is."""
     import pyarrow as pa
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    names = ["doc_id", "n_shingles", "set_key", "profile", "slot", "counts"]
+    names = ["doc_id", "n_shingles", "set_key", "slot", "counts"]
 
     def read(batches):
         sketch = np.zeros(1 << SKETCH_BITS, dtype=np.int64)
         ids = None
         for batch in batches:
-            ids, sizes, keys, profiles, held, waiting = batch.column(0), [], [], [], [], 0
+            ids, sizes, keys, held, waiting = batch.column(0), [], [], [], 0
             for tokens in shingle_sets(batch.column(1)):
                 sizes.append(len(tokens))
                 keys.append(set_key(tokens) if len(tokens) else None)
-                profiles.append(profile(tokens) if len(tokens) else None)
                 held.append(tokens)
                 waiting += len(tokens)
                 if waiting > 1 << 20:
@@ -138,17 +148,17 @@ def count_shingles(docs: DataFrame) -> tuple[DataFrame, np.ndarray]:
                 sketch += np.bincount(cell_of(np.concatenate(held)), minlength=len(sketch))
             nothing = pa.nulls(len(sizes))
             yield pa.RecordBatch.from_arrays(
-                [ids, pa.array(sizes, pa.int64()), pa.array(keys, pa.int64()), pa.array(profiles, pa.binary()),
+                [ids, pa.array(sizes, pa.int64()), pa.array(keys, pa.int64()),
                  nothing.cast(pa.int32()), nothing.cast(pa.binary())], names)
         if ids is not None:
             slots = [part.astype("<u4").tobytes() for part in np.split(sketch, SKETCH_SLOTS)]
             nothing = pa.nulls(SKETCH_SLOTS)
             yield pa.RecordBatch.from_arrays(
-                [nothing.cast(ids.type), nothing.cast(pa.int64()), nothing.cast(pa.int64()), nothing.cast(pa.binary()),
+                [nothing.cast(ids.type), nothing.cast(pa.int64()), nothing.cast(pa.int64()),
                  pa.array(range(SKETCH_SLOTS), pa.int32()), pa.array(slots, pa.binary())], names)
 
     read_once = stored(docs.select("doc_id", "text").mapInArrow(
-        read, f"doc_id {id_type}, n_shingles long, set_key long, profile binary, slot int, counts binary"), "shingle-counts")
+        read, f"doc_id {id_type}, n_shingles long, set_key long, slot int, counts binary"), "shingle-counts")
 
     def add(rows):
         import pandas as pd
@@ -182,9 +192,10 @@ def meeting_sets(docs: DataFrame, commonness: np.ndarray, n_tokens: int, percent
                 continue
             tokens = np.concatenate(list(heads.values()))
             keys = np.repeat(np.array(list(heads), dtype=np.int64), [len(h) for h in heads.values()])
-            part = ((tokens >> np.uint64(8)) % np.uint64(parts)).astype(np.int32)
+            part = (mix(tokens, seed=5) % np.uint64(parts)).astype(np.int32)
             order = np.argsort(part, kind="stable")
-            tokens, keys, part = tokens[order], keys[order], part[order]
+            # Within a part half a token tells tokens apart; a rare mix-up only lets more sets meet.
+            tokens, keys, part = (tokens[order] >> np.uint64(32)).astype(np.uint32), keys[order], part[order]
             cuts = np.flatnonzero(np.diff(part)) + 1
             yield pa.RecordBatch.from_arrays(
                 [pa.array(part[np.concatenate([[0], cuts])]),
@@ -194,7 +205,7 @@ def meeting_sets(docs: DataFrame, commonness: np.ndarray, n_tokens: int, percent
     def meet(rows):
         import pandas as pd
 
-        tokens = np.frombuffer(b"".join(rows["tokens"]), dtype=np.uint64)
+        tokens = np.frombuffer(b"".join(rows["tokens"]), dtype=np.uint32)
         keys = np.frombuffer(b"".join(rows["keys"]), dtype=np.int64)
         order = np.argsort(tokens, kind="stable")
         tokens, keys = tokens[order], keys[order]
@@ -224,25 +235,30 @@ def meeting_sets(docs: DataFrame, commonness: np.ndarray, n_tokens: int, percent
 
 
 def sets_of(docs: DataFrame, counted: DataFrame, keys: DataFrame) -> DataFrame:
-    """Stored (set_key, tokens) for ``keys``, each from a document that has the set.
+    """Stored (set_key, size, profile, tokens) for ``keys``, each from a document that has the set.
 
-    A set comes up again for each equal row of that document, which does no harm.
+    Equal rows of that document give the set once per task that reads them, which does no harm.
     """
     import pyarrow as pa
 
     holders = (counted.join(keys, "set_key").groupBy("set_key").agg(F.min("doc_id").alias("holder")))
 
     def read(batches):
+        given = set()
         for batch in batches:
-            sets = list(shingle_sets(batch.column(1)))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array([set_key(s) for s in sets], pa.int64()),
-                 pa.array([s.tobytes() for s in sets], pa.binary())], ["wanted", "set_key", "tokens"])
+            found = []
+            for wanted, tokens in zip(batch.column(0).to_pylist(), shingle_sets(batch.column(1)), strict=True):
+                if wanted not in given and set_key(tokens) == wanted:
+                    given.add(wanted)
+                    found.append((wanted, len(tokens), profile(tokens), tokens.tobytes()))
+            if found:
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(column, kind) for column, kind in zip(
+                        zip(*found, strict=True), (pa.int64(), pa.int64(), pa.binary(), pa.binary()), strict=True)],
+                    ["set_key", "size", "profile", "tokens"])
 
-    texts = docs.join(holders, F.col("doc_id").eqNullSafe(F.col("holder"))).select(
-        F.col("set_key").alias("wanted"), "text")
-    found = texts.mapInArrow(read, "wanted long, set_key long, tokens binary")
-    return stored(found.where("wanted = set_key").select("set_key", "tokens"), "shingle-sets")
+    texts = docs.join(holders, F.col("doc_id").eqNullSafe(F.col("holder"))).select("set_key", "text")
+    return stored(texts.mapInArrow(read, "set_key long, size long, profile binary, tokens binary"), "shingle-sets")
 
 
 def group_similar(docs: DataFrame, percent: int = 75) -> DataFrame:
@@ -261,8 +277,8 @@ def group_similar(docs: DataFrame, percent: int = 75) -> DataFrame:
     meetings = meeting_sets(docs, commonness, n_tokens, percent)
     met = meetings.select("set_key").distinct()
     sets = sets_of(docs, counted, met)
-    profiles = stored(counted.join(met, "set_key").groupBy("set_key").agg(
-        F.any_value("n_shingles").alias("size"), F.any_value("profile").alias("profile")), "profiles")
+    profiles, sets = sets.drop("tokens"), sets.select("set_key", "tokens")
+    calls = max(TILE_CALLS, meetings.count() // TILE_SETS)
 
     def prefilter(batches):
         for rows in batches:
@@ -313,12 +329,12 @@ def group_similar(docs: DataFrame, percent: int = 75) -> DataFrame:
             likely = with_both(pairs, profiles).mapInPandas(prefilter, "a long, b long")
         else:
             tiles = pair_tiles(now.select("meeting", "set_key", "of"), "meeting", "set_key", TILE_SETS)
-            calls = tiles.drop("meeting").join(profiles, "set_key").groupBy(F.pmod("tile", F.lit(TILE_CALLS)).alias("call"))
+            called = tiles.drop("meeting").join(profiles, "set_key").groupBy(F.pmod("tile", F.lit(calls)).alias("call"))
             if step == "nearest":
-                likely = calls.applyInPandas(compare_nearest, "a long, b long, apart long").groupBy("a").agg(
+                likely = called.applyInPandas(compare_nearest, "a long, b long, apart long").groupBy("a").agg(
                     F.min_by("b", F.struct("apart", "b")).alias("b"))
             else:
-                likely = calls.applyInPandas(compare_tiles, "a long, b long, apart long").select("a", "b").distinct()
+                likely = called.applyInPandas(compare_tiles, "a long, b long, apart long").select("a", "b").distinct()
         likely = stored(likely, "likely-pairs")
         found = stored(with_both(likely, sets).mapInPandas(check, "a long, b long"), "similar-sets")
         links = found if links is None else links.union(found)
