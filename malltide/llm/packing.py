@@ -156,16 +156,22 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, max_tokens: int = MAX_T
     ship_package(spark)
     cut = docs.select("doc_id", F.posexplode(pieces_of(F.col("text"), tokenizer_json, max_tokens, with_ids))
                       .alias("piece", "part")).select("doc_id", "piece", "part.*")
+    if with_ids:
+        cut = cut.withColumn("row", F.monotonically_increasing_id())
     pieces = stored(cut, "pieces")
     groups = -(-pieces.count() // GROUP_PIECES)
     dealt = pieces.withColumn("dealt_to", F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32"), F.lit(max(1, groups))))
-    packed = pieces.schema.add("sequence_id", "long").add("offset", "long")
+    columns = [*pieces.drop("row", "ids").columns, *["ids"] * with_ids, "sequence_id", "offset"]
+    # Ids are far larger than lengths, so they stay out of the groups and meet their places afterwards.
+    sized = dealt.drop("ids")
+    placed = sized.drop("dealt_to").schema.add("sequence_id", "long").add("offset", "long")
 
     def pack(key, rows):
         sequences, offsets = best_fit(rows["length"].to_numpy(), max_tokens)
         return rows.drop(columns="dealt_to").assign(sequence_id=(int(key[0]) << 32) + sequences, offset=offsets)
 
-    return dealt.groupBy("dealt_to").applyInPandas(pack, packed)
+    packed = sized.groupBy("dealt_to").applyInPandas(pack, placed)
+    return (packed.join(pieces.select("row", "ids"), "row") if with_ids else packed).select(columns)
 
 
 def pack_documents_at(spark: SparkSession, folder: str) -> DataFrame:
