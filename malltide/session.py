@@ -50,6 +50,21 @@ def use_utc(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
+#: Bytes of rows that Spark hands a Python worker at a time.
+ARROW_BATCH_BYTES = 8 * 1024 * 1024
+
+
+def bound_arrow_batches(spark: SparkSession) -> None:
+    """Bound the batches that Python workers get by their size, unless the session does.
+
+    By default only their number of rows is bounded, so long texts could fill a
+    worker's memory.
+    """
+    key = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if spark.conf.get(key, None) is None:
+        spark.conf.set(key, str(ARROW_BATCH_BYTES))
+
+
 _shipped: set[str] = set()
 
 
@@ -60,10 +75,12 @@ def ship_package(spark: SparkSession) -> None:
     once per application: the package is zipped on the driver and added with
     ``SparkContext.addPyFile``, which distributes it to every executor. On a
     cluster where the package is installed on the executors this is harmless.
+    Batches for the workers get a bound on their size.
     """
     import os
     import zipfile
 
+    bound_arrow_batches(spark)
     sc = spark.sparkContext
     app = sc.applicationId
     if app in _shipped:
