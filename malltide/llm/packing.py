@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 import zlib
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,8 +24,9 @@ from malltide.sources.tables import read_table
 MAX_TOKENS = 4096
 END_ID = 1
 GROUP_PIECES = 4096
-#: Words whose ids a worker remembers.
-KNOWN_WORDS = 400_000
+#: Words whose ids a worker remembers, and the longest of them in characters.
+KNOWN_WORDS = 200_000
+KNOWN_LENGTH = 40
 
 
 class WordIds(dict):
@@ -52,7 +54,8 @@ class WordIds(dict):
             ids = self[low] if low != word else self.as_bytes([t.id for t in self.tokenizer.model.tokenize(word)])
         else:
             ids = self.as_bytes(self.tokenizer.encode(word, add_special_tokens=False).ids)
-        self[word] = ids
+        if len(word) <= KNOWN_LENGTH:
+            self[word] = ids
         return ids
 
     @staticmethod
@@ -60,7 +63,8 @@ class WordIds(dict):
         return np.array(ids, dtype="<u4").tobytes()
 
     def of_text(self, text: str) -> bytes:
-        return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
+        words = chain.from_iterable(line.split(" ") for line in text.split("\n"))
+        return b"".join(map(self.__getitem__, words))
 
 
 @lru_cache(maxsize=1)

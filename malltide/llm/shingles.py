@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 
@@ -17,7 +18,6 @@ _IS_SPACE[[0x20, *range(0x09, 0x0E)]] = True
 _PLACES = _rng.integers(1, 2**63, WORDS, dtype=np.uint64) | np.uint64(1)
 _BASE = 0x9E3779B97F4A7C15 | 3
 _INVERSE = pow(_BASE, -1, 2**64)
-_powers: list[np.ndarray] = [np.ones(1, dtype=np.uint64)] * 2
 
 
 def mix(x: np.ndarray, seed: int = 0) -> np.ndarray:
@@ -28,14 +28,21 @@ def mix(x: np.ndarray, seed: int = 0) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def powers(n: int) -> list[np.ndarray]:
+def first_powers(n: int) -> list[np.ndarray]:
     """The first ``n`` powers of the base and of its inverse, modulo 2**64."""
-    if len(_powers[0]) < n:
-        for i, base in enumerate((_BASE, _INVERSE)):
-            steps = np.full(n, base, dtype=np.uint64)
-            steps[0] = 1
-            _powers[i] = np.multiply.accumulate(steps)
-    return _powers
+    steps = [np.full(n, base, dtype=np.uint64) for base in (_BASE, _INVERSE)]
+    for row in steps:
+        row[0] = 1
+        np.multiply.accumulate(row, out=row)
+    return steps
+
+
+_usual_powers = lru_cache(maxsize=1)(first_powers)
+
+
+def powers(n: int) -> list[np.ndarray]:
+    """At least the first ``n`` powers; those for a longer text than usual are not kept."""
+    return _usual_powers(BYTES_AT_ONCE + 1) if n <= BYTES_AT_ONCE + 1 else first_powers(n)
 
 
 def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
