@@ -42,10 +42,20 @@ def test_repeated_passage_stays_once(docs):
     assert line_dedup.remove_repeated_passages(docs.where("false")).count() == 0
 
 
+def test_passage_of_short_lines_stays_once(spark):
+    def lines(seed, n):
+        return "\n".join(prose(100 * seed + i, 10) for i in range(n))
+
+    own = [(lines(2 * i + 100, 5), lines(2 * i + 101, 5)) for i in range(40)]
+    df = spark.createDataFrame([(i, f"{a}\n{lines(i % 20, 6)}\n{b}") for i, (a, b) in enumerate(own)], "doc_id long, text string")
+    got = {r.doc_id: r.text for r in line_dedup.remove_repeated_passages(df).collect()}
+    assert got == {i: text if i < 20 else "\n".join(own[i]) for i, text in df.collect()}
+
+
 def test_chunks_join_to_the_text(spark):
     texts = ["", "\n", "a\n\nb\n", "\n".join(prose(i, i % 30) for i in range(200))]
     df = spark.createDataFrame([(t,) for t in texts], "text string")
-    assert [r[0] for r in df.select(F.array_join(line_dedup.chunked(F.col("text")), "\n")).collect()] == texts
+    assert [r[0] for r in df.select(F.array_join(line_dedup.chunked(F.col("text")), "")).collect()] == texts
 
 
 def test_groups_of_similar_texts(docs):
