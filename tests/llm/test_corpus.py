@@ -52,8 +52,19 @@ def test_passage_of_short_lines_stays_once(spark):
     assert got == {i: text if i < 20 else "\n".join(own[i]) for i, text in df.collect()}
 
 
+def test_passage_within_a_paragraph_stays_once(spark):
+    passage = " ".join(prose(i, 9).capitalize() + "." for i in range(7))
+    plain = prose(9, 90)
+    df = spark.createDataFrame([(i, f"{prose(i + 20, 25)} {p} {prose(i + 40, 25).capitalize()}") for i, p in enumerate(
+        [passage, passage, plain, plain])], "doc_id long, text string")
+    text = {r.doc_id: r.text for r in line_dedup.remove_repeated_passages(df).collect()}
+    assert passage in text[0] and text[1] == f"{prose(21, 25)} {prose(41, 25).capitalize()}"
+    # Without sentences, words at the ends of a passage can stay.
+    assert plain in text[2] and len(text[3]) < len(text[2]) - len(plain) / 2
+
+
 def test_chunks_join_to_the_text(spark):
-    texts = ["", "\n", "a\n\nb\n", "\n".join(prose(i, i % 30) for i in range(200))]
+    texts = ["", "\n", "a\n\nb\n", " A b.  C\n D. ", "\u4e00\u3002\u4e8c\u3002", prose(1, 300), "\n".join(prose(i, i % 30) for i in range(200))]
     df = spark.createDataFrame([(t,) for t in texts], "text string")
     assert [r[0] for r in df.select(F.array_join(line_dedup.chunked(F.col("text")), "")).collect()] == texts
 
