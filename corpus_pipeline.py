@@ -21,8 +21,14 @@ from malltide.sources.tables import read_table
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the classifier rates as good, learnt from the labels outside the held-out fold."""
+    """Documents that the classifier rates as good, learnt from the labels outside the held-out fold.
+
+    All documents stay if those labels do not show both good and bad ones to learn from.
+    """
     labels = read_table(spark, sf_dir, "labels").where(id_remainder(4) != 2)
+    shown = docs.where("length(text) > 0").select("doc_id").join(labels.where("quality in (0, 1)"), "doc_id")
+    if shown.select("quality").distinct().count() < 2:
+        return docs
     return rate_quality(docs, labels).where("predicted = 1").select(docs.columns)
 
 

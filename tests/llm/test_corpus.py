@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from malltide.llm import (
     chat_format, components, language_id, line_dedup, mixing, packing, quality_net, quality_rules, secret_scan,
     shingle_join, vector_dedup)
@@ -120,6 +121,12 @@ def test_classifier_learns(spark):
     assert got[500].score == got[501].score == 0
 
 
+def test_pipeline_keeps_all_without_bad_examples(docs, spark, scratch_dir):
+    labels = docs.select("doc_id", F.lit(1).alias("quality"))
+    labels.write.parquet(os.path.join(scratch_dir, "labels.parquet"))
+    assert corpus_pipeline.drop_low_quality(spark, docs, scratch_dir).count() == docs.count()
+
+
 def test_score_does_not_depend_on_neighbours():
     rng = np.random.default_rng(0)
     net = quality_net.ByteNet(rng.normal(size=(4, 256, 16)).astype("f4"), rng.normal(size=16).astype("f4"), 0.1)
