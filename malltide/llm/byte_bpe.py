@@ -15,7 +15,7 @@ import re
 from array import array
 from collections.abc import Iterable, Mapping
 from functools import lru_cache
-from itertools import pairwise
+from itertools import islice, pairwise
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -169,8 +169,10 @@ def decoded(ids: Column, lines: bytes) -> Column:
     def decode(rows):
         import pyarrow as pa
 
-        bpe = _worker_bpe(lines)
-        return pa.array([None if ids is None else bpe.decode(ids) for ids in rows.to_pylist()], pa.binary())
+        # One list for all rows: Arrow makes Python numbers of nested lists one by one.
+        sizes = rows.value_lengths().to_pylist()
+        ids, bpe = iter(rows.flatten().to_numpy().tolist()), _worker_bpe(lines)
+        return pa.array([None if size is None else bpe.decode(islice(ids, size)) for size in sizes], pa.binary())
 
     return decode(ids)
 
