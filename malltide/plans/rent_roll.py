@@ -143,19 +143,21 @@ def occupancy_snapshot(units, contracts, occupancy, params: RentRollParams = Ren
     contract in M, whatever its type) comes from a window over that month's
     rows before the paying rows are kept.
     """
+    return occupied_units(units, contracts, occupancy, F.col("dt_competencia") == params.period.month, params.malls)
+
+
+def occupied_units(units, contracts, occupancy, months: Column, malls) -> DataFrame:
+    """``occupancy_snapshot`` of every month that the condition ``months`` holds for."""
     from pyspark.sql import Window
 
-    m = params.period.month
-    month = occupancy.where(
-        (F.col("dt_competencia") == m) & F.col("id_shopping").isin(list(params.malls))
-    ).select("id_shopping", "id_contrato", "id_luc", "dt_competencia", "id_tipo", "ds_subtipo_luc",
-             "qt_metragem")
-    contract = Window.partitionBy("id_shopping", "id_contrato")
+    month = occupancy.where(months & F.col("id_shopping").isin(list(malls))).select(
+        "id_shopping", "id_contrato", "id_luc", "dt_competencia", "id_tipo", "ds_subtipo_luc", "qt_metragem")
+    contract = Window.partitionBy("id_shopping", "id_contrato", "dt_competencia")
     occ = month.withColumn("abl", F.sum("qt_metragem").over(contract).cast("decimal(22,2)")) \
         .where(F.col("id_tipo") == "P")
-    act = active_units(units, params.malls).select("id_shopping", "id_luc", "vitrine")
+    act = active_units(units, malls).select("id_shopping", "id_luc", "vitrine")
     con = (
-        contracts.where(F.col("id_shopping").isin(list(params.malls)))
+        contracts.where(F.col("id_shopping").isin(list(malls)))
         .select("id_shopping", "id_contrato", "dt_fim_formal")
         .distinct()
     )
@@ -194,10 +196,14 @@ def monthly_sales(sales: DataFrame, params: RentRollParams = RentRollParams()) -
 
 def avg_monthly_sales(sales: DataFrame, params: RentRollParams = RentRollParams()) -> DataFrame:
     """Average monthly sales per unit over the months that had sales."""
-    monthly = monthly_sales(sales, params)
+    return average_per_month(monthly_sales(sales, params))
+
+
+def average_per_month(monthly: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """Average of ``monthly_sales`` rows per unit, and per value of the columns ``by``."""
     total = F.sum("venda_total").cast("decimal(27,2)")
     months = F.count("dt_competencia")
-    return monthly.groupBy(*UNIT_KEY).agg(
+    return monthly.groupBy(*by, *UNIT_KEY).agg(
         months.alias("qtd_competencias"),
         F.round(F.try_divide(total, months.cast("decimal(10,0)")), 2)
         .cast("decimal(38,2)")
@@ -258,7 +264,11 @@ def _floor_zero(c: Column) -> Column:
 
 
 def _billing_with_months(billing, params):
-    """``billing_by_account`` rows with their unit's billed-month count.
+    return with_billed_months(billing_by_account(billing, params))
+
+
+def with_billed_months(by_account: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """``billing_by_account`` rows with their unit's billed-month count (per value of ``by``).
 
     The count is a window over the aggregated rows (a unit has a handful of
     months), so billing is scanned once and the later joins on the unit key
@@ -266,8 +276,8 @@ def _billing_with_months(billing, params):
     """
     from pyspark.sql import Window
 
-    unit = Window.partitionBy(*UNIT_KEY)
-    return billing_by_account(billing, params).withColumn(
+    unit = Window.partitionBy(*by, *UNIT_KEY)
+    return by_account.withColumn(
         "qtd_competencias", F.size(F.collect_set("dt_competencia").over(unit)).cast("bigint"))
 
 
@@ -297,19 +307,26 @@ def total_billing(billing: DataFrame, params: RentRollParams = RentRollParams())
 def rent_roll_leased(units, contracts, occupancy, sales, billing,
                      params: RentRollParams = RentRollParams()) -> DataFrame:
     """Leased units of month M with sales and billing averages (status LOCADO)."""
-    snap = occupancy_snapshot(units, contracts, occupancy, params)
-    con = contracts.where(F.col("id_shopping").isin(list(params.malls))).select(
+    return leased_report(
+        occupancy_snapshot(units, contracts, occupancy, params), units, contracts,
+        avg_monthly_sales(sales, params), _billing_with_months(billing, params), params.malls)
+
+
+def leased_report(snap, units, contracts, avg, billed, malls, by: tuple[str, ...] = ()) -> DataFrame:
+    """The leased part of the rent roll from its aggregated inputs.
+
+    ``snap``, ``avg`` and ``billed`` may hold several reports, told apart by the columns ``by``.
+    """
+    con = contracts.where(F.col("id_shopping").isin(list(malls))).select(
         "id_shopping", "id_contrato", "ds_nome_fantasia", "ds_atividade", "ds_tipo_contrato"
     )
-    billed = _billing_with_months(billing, params)
-    avg = avg_monthly_sales(sales, params).select(*UNIT_KEY, "media_venda")
-    plan_ids = units.where(F.col("id_shopping").isin(list(params.malls))).select(
+    plan_ids = units.where(F.col("id_shopping").isin(list(malls))).select(
         "id_shopping", "id_luc", display_unit(F.col("id_luc_planta"), F.col("id_luc")).alias("luc")
     )
     joined = (
         snap.join(con, ["id_shopping", "id_contrato"])
-        .join(billed.drop("dt_competencia"), UNIT_KEY)
-        .join(avg, UNIT_KEY, "left")
+        .join(billed.drop("dt_competencia"), [*by, *UNIT_KEY])
+        .join(avg.select(*by, *UNIT_KEY, "media_venda"), [*by, *UNIT_KEY], "left")
         .join(plan_ids, ["id_shopping", "id_luc"])
     )
     share = _monthly_share()
@@ -317,6 +334,7 @@ def rent_roll_leased(units, contracts, occupancy, sales, billing,
     cond = _bucket_sum(SERVICE_CHARGE_ACCOUNTS, share)
     fpp = _bucket_sum(PROMOTION_FUND_ACCOUNTS, share)
     grouped = joined.groupBy(
+        *by,
         F.col("id_shopping").alias("shopping"),
         "luc",
         "abl",
@@ -341,6 +359,7 @@ def rent_roll_leased(units, contracts, occupancy, sales, billing,
         _floor_zero(_round2(_bucket_sum(PERCENTAGE_RENT_ACCOUNTS, share))).alias("co_percentual"),
     )
     return grouped.select(
+        *by,
         "shopping",
         "luc",
         F.col("abl").cast("decimal(22,2)").alias("abl"),
@@ -368,6 +387,14 @@ def rent_roll_leased(units, contracts, occupancy, sales, billing,
     )
 
 
+def counts_as_occupied() -> Column:
+    """Whether an occupancy row makes its month one in which the unit had a tenant."""
+    return (
+        F.col("ds_tipo_luc").isNotNull() & (F.col("ds_tipo_luc") != "QUIOSQUE")
+        & F.col("ds_subtipo_luc").isNotNull() & (F.col("ds_subtipo_luc") != "MALL")
+    )
+
+
 def last_occupancy(units, contracts, occupancy, params: RentRollParams = RentRollParams()):
     """Active units whose latest (non-kiosk, non-common-area) occupancy is before M.
 
@@ -377,22 +404,25 @@ def last_occupancy(units, contracts, occupancy, params: RentRollParams = RentRol
     from pyspark.sql import Window
 
     m = params.period.month
-    eligible = (
-        F.col("ds_tipo_luc").isNotNull() & (F.col("ds_tipo_luc") != "QUIOSQUE")
-        & F.col("ds_subtipo_luc").isNotNull() & (F.col("ds_subtipo_luc") != "MALL")
-    )
+    eligible = counts_as_occupied()
     unit = Window.partitionBy("id_shopping", "id_luc")
     occ = occupancy.where(F.col("id_shopping").isin(list(params.malls))).select(
         "id_shopping", "id_luc", "id_contrato", "dt_competencia",
         F.max(F.when(eligible, F.col("dt_competencia"))).over(unit).alias("_last"))
     last_rows = occ.where((F.col("dt_competencia") == F.col("_last")) & (F.col("_last") < m)) \
         .select("id_shopping", "id_luc", "dt_competencia", "id_contrato").distinct()
-    act = active_units(units, params.malls)
+    return last_tenants(last_rows, units, contracts, params.malls)
+
+
+def last_tenants(last_rows, units, contracts, malls, by: tuple[str, ...] = ()) -> DataFrame:
+    """Unit and tenant details of last occupancies (mall, unit, month, contract, and ``by``)."""
+    act = active_units(units, malls)
     con = contracts.select("id_shopping", "id_contrato", "ds_nome_fantasia").distinct()
     return (
         last_rows.join(act, ["id_shopping", "id_luc"])
         .join(con, ["id_shopping", "id_contrato"])
         .select(
+            *by,
             F.col("id_shopping").alias("shopping"),
             "luc",
             F.col("qt_metragem").alias("abl"),
@@ -452,38 +482,47 @@ def _rated(df: DataFrame, rates: DataFrame, segment: str, floor: str, area: str)
 
 def rent_roll_vacant(units, contracts, occupancy, rates, params: RentRollParams = RentRollParams()):
     """Vacant, once-occupied units with last tenant and band rents (LOJA-VAGA)."""
-    last = last_occupancy(units, contracts, occupancy, params)
+    return vacant_report(last_occupancy(units, contracts, occupancy, params), rates)
+
+
+def vacant_report(last: DataFrame, rates: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """The vacant part of the rent roll from ``last_occupancy`` rows."""
     return (
         _rated(last, rates, "segmento", "piso", "abl")
-        .groupBy("shopping", "luc", "lojista", "segmento", "contrato", "competencia",
+        .groupBy(*by, "shopping", "luc", "lojista", "segmento", "contrato", "competencia",
                  "amm_m2", "cdu_m2")
         .agg(
             F.sum("abl").cast("decimal(22,2)").alias("abl"),
             F.sum("vitrine").cast("decimal(22,2)").alias("vitrine"),
         )
-        .select("shopping", "luc", "abl", "vitrine", "lojista", "segmento", "contrato",
+        .select(*by, "shopping", "luc", "abl", "vitrine", "lojista", "segmento", "contrato",
                 "competencia", "amm_m2", "cdu_m2", F.lit("LOJA-VAGA").alias("status"))
     )
 
 
 def rent_roll_shell(units, occupancy, rates, params: RentRollParams = RentRollParams()):
     """Never-occupied units with band rents (LOJA-VAGA-SHELL)."""
-    shells = never_occupied(units, occupancy, params.malls)
+    return shell_report(never_occupied(units, occupancy, params.malls), rates)
+
+
+def shell_report(shells: DataFrame, rates: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """The never-occupied part of the rent roll from ``never_occupied`` rows."""
     return (
         _rated(shells, rates, "segmento", "piso", "abl")
-        .groupBy("shopping", "luc", "segmento", "amm_m2", "cdu_m2")
+        .groupBy(*by, "shopping", "luc", "segmento", "amm_m2", "cdu_m2")
         .agg(
             F.sum("abl").cast("decimal(22,2)").alias("abl"),
             F.sum("vitrine").cast("decimal(22,2)").alias("vitrine"),
         )
-        .select("shopping", "luc", "abl", "vitrine", "segmento", "amm_m2", "cdu_m2",
+        .select(*by, "shopping", "luc", "abl", "vitrine", "segmento", "amm_m2", "cdu_m2",
                 F.lit("LOJA-VAGA-SHELL").alias("status"))
     )
 
 
-def _to_report(df: DataFrame) -> DataFrame:
+def to_report(df: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """``df`` with the report's 24 columns after those in ``by``; columns it lacks are null."""
     present = set(df.columns)
-    return df.select(*[
+    return df.select(*by, *[
         (F.col(name) if name in present else F.lit(None)).cast(kind).alias(name)
         for name, kind in REPORT_COLUMNS
     ])
@@ -493,9 +532,9 @@ def rent_roll(units, contracts, occupancy, sales, billing, rates,
               params: RentRollParams = RentRollParams()) -> DataFrame:
     """The 24-column rent roll: bag union of the leased, vacant and shell parts."""
     return (
-        _to_report(rent_roll_leased(units, contracts, occupancy, sales, billing, params))
-        .unionByName(_to_report(rent_roll_vacant(units, contracts, occupancy, rates, params)))
-        .unionByName(_to_report(rent_roll_shell(units, occupancy, rates, params)))
+        to_report(rent_roll_leased(units, contracts, occupancy, sales, billing, params))
+        .unionByName(to_report(rent_roll_vacant(units, contracts, occupancy, rates, params)))
+        .unionByName(to_report(rent_roll_shell(units, occupancy, rates, params)))
     )
 
 
