@@ -11,12 +11,14 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass, field
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from malltide.functions.periods import wall_time
 
+from malltide.operators.apart import all_or_apart
 from malltide.plans import plates as pl
 from malltide.sinks.tablestore import TableStore
 
@@ -46,22 +48,17 @@ def run_plate_intake(
 ) -> IntakeResult:
     """Queue every plate seen by the sources that the queue does not hold yet.
 
-    A source whose loader fails counts as empty and is reported. Plates too
+    A source that fails, when it is opened or while it is read, counts as empty and
+    is reported. Plates too
     long for the queue key go to the quarantine table instead of failing the
     load. Re-running on the same input inserts nothing.
     """
-    frames, failed = [], []
-    for name, load in sources.items():
-        try:
-            frames.append(load().select(F.lit(name).alias("ds_origem"), "placa"))
-        except Exception:
-            failed.append(name)
-    if frames:
-        reads = frames[0]
-        for f in frames[1:]:
-            reads = reads.unionByName(f)
-    else:
-        reads = spark.createDataFrame([], "ds_origem string, placa string")
+    parts = {name: lambda name=name, load=load: load().select(F.lit(name).alias("ds_origem"), "placa")
+             for name, load in sources.items()}
+    empty = spark.createDataFrame([], "ds_origem string, placa string")
+    reads, failed = all_or_apart(lambda: reduce(DataFrame.unionByName, [part() for part in parts.values()], empty), parts)
+    if reads is None:
+        reads = empty
     queue = store.read(QUEUE)
     new_rows = pl.plate_intake(reads, queue, as_of)
     summary = pl.plate_source_summary(reads, queue)

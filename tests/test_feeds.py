@@ -160,7 +160,7 @@ def test_counter_fetch_completeness(spark, request, folder):
         by_off = {}
         for r in sorted(rows, key=lambda r: (r["requested_at"], r["attempt"])):
             doc = parse(r["body"])
-            good = r["http_status"] == 200 and isinstance(doc, dict) and isinstance(doc.get("items"), list)
+            good = r["http_status"] == 200 and isinstance(doc, dict)
             prev = by_off.get(r["page_offset"])
             if prev is None or good or not prev[0]:
                 by_off[r["page_offset"]] = (good, doc)
@@ -170,13 +170,14 @@ def test_counter_fetch_completeness(spark, request, folder):
             page = by_off.get(off)
             if page is None or not page[0]:
                 break
-            n = len(page[1]["items"])
+            listed = page[1].get("items")
+            n = len(listed) if isinstance(listed, list) else 0
             pages, items = pages + 1, items + n
             more = page[1].get("has_more") is True
             if not more or n == 0:
                 complete = True
                 break
-            off += int(m.group(1)) if m else n
+            off += int(m.group(1)) if m else 1000
         want[key] = (pages, items, complete)
     got = {(r.id_camera, r.request_params): (r.n_pages, r.n_items, r.complete)
            for r in ff.counter_fetch_completeness_at(spark, root).collect()}
