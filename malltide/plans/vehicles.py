@@ -163,7 +163,7 @@ def catalogue_match(vehicles: DataFrame, catalog: DataFrame) -> DataFrame:
         .withColumn("_primary_pos", F.max("model_pos").over(w))
     years = (
         catalog.where(F.col("year_pos").isNotNull()).select(
-            "brand_code", "model_code", "year_pos", "year_code", "year_label",
+            "brand_code", "model_code", "year_pos", "year_code", "year_label", "price_text",
             year_value(F.col("year_code"), F.col("year_label")).alias("_year")))
     y = years.alias("y")
     t = tiered.alias("t")
@@ -171,7 +171,7 @@ def catalogue_match(vehicles: DataFrame, catalog: DataFrame) -> DataFrame:
         y, (F.col("t.brand_code") == F.col("y.brand_code"))
         & (F.col("t.model_code") == F.col("y.model_code"))
         & (F.col("y._year") == F.col("t.nr_ano_modelo").cast("string")), "left"
-    ).select("t.*", "y.year_pos", "y.year_code")
+    ).select("t.*", "y.year_pos", "y.year_code", parse_brl(F.col("y.price_text")).alias("_price"))
     is_primary = F.col("model_pos") == F.col("_primary_pos")
     per_vehicle = with_years.groupBy(*PRICE_KEY).agg(
         F.max(F.when(is_primary, F.struct("model_code", "model_label"))).alias("_primary"),
@@ -179,6 +179,9 @@ def catalogue_match(vehicles: DataFrame, catalog: DataFrame) -> DataFrame:
         F.min(F.when(F.col("year_pos").isNotNull(), F.struct(
             (~is_primary).alias("alt"), "model_pos", "year_pos", "model_code", "model_label",
             "year_code"))).alias("_m"),
+        # All entries of the model year, the used one among them: how sure is the match?
+        F.size(F.collect_set(F.when(F.col("year_pos").isNotNull(), F.col("model_code")))).alias("_models"),
+        F.min("_price").alias("_lowest"), F.max("_price").alias("_highest"),
     )
     first_years = (
         years.groupBy("brand_code", "model_code").agg(
@@ -217,6 +220,7 @@ def catalogue_match(vehicles: DataFrame, catalog: DataFrame) -> DataFrame:
         F.when(has_cand & (~matched | alt), F.coalesce(F.col("_years"), F.lit("")))
         .alias("ds_anos_disponiveis"),
         F.when(matched, F.col("_m.year_pos")).alias("_year_pos"),
+        "_models", "_lowest", "_highest",
         F.when(F.col("brand_code").isNull(), F.lit("unmapped brand"))
         .when(F.col("_has_models").isNull(), F.lit("empty catalogue"))
         .when(~has_cand, F.lit("unmapped model"))
@@ -226,11 +230,11 @@ def catalogue_match(vehicles: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def vehicle_pricing(vehicles: DataFrame, catalog: DataFrame) -> DataFrame:
     """Audited price rows for every matched vehicle whose catalogue entry has a price."""
-    return priced_matches(catalogue_match(vehicles, catalog), catalog)
+    return priced_matches(catalogue_match(vehicles, catalog), catalog).select(*PRICE_COLUMNS)
 
 
 def priced_matches(matches: DataFrame, catalog: DataFrame) -> DataFrame:
-    """``vehicle_pricing`` from the result of ``catalogue_match``."""
+    """``vehicle_pricing`` from the result of ``catalogue_match``, with the codes and years of the match."""
     m = matches.where(F.col("ds_status") == "S")
     entries = (
         catalog.where(F.col("year_pos").isNotNull() & F.col("price_text").isNotNull()).select(
@@ -254,9 +258,37 @@ def priced_matches(matches: DataFrame, catalog: DataFrame) -> DataFrame:
         F.col("fuel").alias("ds_combustivel"),
         F.substring("fuel", 1, 1).alias("ds_sigla_combustivel"),
         F.lit(1).alias("nr_tipo_veiculo"),
+        "cd_marca_fipe", "cd_modelo_fipe", "cd_ano_combustivel", "ds_anos_disponiveis",
     )
 
 
+def price_match_audit(matches: DataFrame, prices: DataFrame, details: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Every price with the catalogue codes behind it and the range of prices it was chosen from.
+
+    A wide range, or many models, marks a price that rests on a vague model name;
+    n_placas says how many plates it concerns.
+    """
+    plates = details.groupBy(_norm(F.col("ds_marca")).alias("ds_marca"), _norm(F.col("ds_modelo")).alias("ds_modelo"),
+                             "nr_ano_modelo").agg(F.count(F.lit(1)).alias("n_placas"))
+    entries = catalog.select(F.col("brand_code").alias("cd_marca_fipe"), F.col("model_code").alias("cd_modelo_fipe"),
+                             F.col("year_pos").alias("_year_pos"), F.col("auth_code").alias("cd_autenticacao"))
+    priced = matches.join(prices.select(*PRICE_KEY, "vl_fipe_numerico"), PRICE_KEY)
+    return priced.join(entries, ["cd_marca_fipe", "cd_modelo_fipe", "_year_pos"]).join(plates, PRICE_KEY, "left").select(
+        *PRICE_KEY, "cd_marca_fipe", "cd_modelo_fipe", "cd_ano_combustivel", "fl_busca_alternativa", "ds_modelo_original",
+        "ds_anos_disponiveis", "cd_autenticacao", "vl_fipe_numerico", F.col("_models").cast("bigint").alias("n_candidatos"),
+        F.col("_lowest").alias("vl_minimo"), F.col("_highest").alias("vl_maximo"), F.coalesce("n_placas", F.lit(0)).alias("n_placas"))
+
+
+def price_match_audit_at(spark, root) -> DataFrame:
+    """Consolidate, match and price the vehicles of a folder's tables; returns the audit."""
+    from malltide.sources.tables import Tables
+
+    t = Tables(spark, root)
+    details = checkpointed(vehicle_detail_rows(t.api_responses))
+    matches = checkpointed(catalogue_match(vehicle_consolidation(details), t.vehicle_catalog))
+    return price_match_audit(matches, priced_matches(matches, t.vehicle_catalog), details, t.vehicle_catalog)
+
+
 def pricing_outcomes(vehicles: DataFrame, catalog: DataFrame) -> DataFrame:
     """Queue outcome per priced key: S priced, I unmapped make or model, E otherwise."""
     matches = checkpointed(catalogue_match(vehicles, catalog))
