@@ -12,7 +12,7 @@ import json
 import os
 import re
 from collections import Counter
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping
 from functools import lru_cache
 from itertools import accumulate, count
 
@@ -79,32 +79,31 @@ class TwoTokenizers:
         after_b = dict(zip(accumulate(map(self.sizes_b.__getitem__, b)), count(1)))
         ends = sorted(after_a.keys() & after_b.keys())
 
-        def slices(ids: Ids, after: dict[int, int]) -> Iterator[Ids]:
-            stops = [0, *map(after.__getitem__, ends)]
-            return map(ids.__getitem__, map(slice, stops, stops[1:]))
+        stops_a, stops_b = ([0, *map(after.__getitem__, ends)] for after in (after_a, after_b))
+        return [(a[i:j], b[k:m]) for i, j, k, m in zip(stops_a, stops_a[1:], stops_b, stops_b[1:], strict=False)]
 
-        return list(zip(slices(a, after_a), slices(b, after_b), strict=True))
 
-
-def links_of(groups: Mapping[tuple[Ids, Ids], int]) -> Counter:
+def links_of(groups: Mapping[tuple[Ids, Ids], int]) -> dict[tuple[int, int], int]:
     """How often each id pair is linked, from the number of times that each group occurs.
 
     Long groups are counted by their distinct ids.
     """
-    links: Counter = Counter()
+    links: dict[tuple[int, int], int] = {}
     for (a, b), times in groups.items():
         if len(a) == len(b) == 1:
-            links[a[0], b[0]] += times
+            pair = a[0], b[0]
+            links[pair] = links.get(pair, 0) + times
         else:
-            in_b = Counter(b).items()
-            for x, n in Counter(a).items():
-                for y, m in in_b:
-                    links[x, y] += n * m * times
+            in_a, in_b = ({i: ids.count(i) for i in ids} if len(ids) < 9 else Counter(ids) for ids in (a, b))
+            for x, n in in_a.items():
+                for y, m in in_b.items():
+                    links[x, y] = links.get((x, y), 0) + n * m * times
     return links
 
 
 def as_text(group: tuple[Ids, Ids]) -> str:
-    return "|".join(",".join(map(str, ids)) for ids in group)
+    a, b = group
+    return f"{a[0]}|{b[0]}" if len(a) == len(b) == 1 else f"{','.join(map(str, a))}|{','.join(map(str, b))}"
 
 
 @lru_cache(maxsize=1)
