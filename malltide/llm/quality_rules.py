@@ -156,7 +156,8 @@ def judge_quality(docs: DataFrame, rules: Mapping[str, Column] | None = None, th
     voted = counts.withColumns({f"vote_{name}": vote.cast("int") for name, vote in rules.items()})
     names = [f"vote_{name}" for name in rules]
     patterns = {tuple(row[:-1]): row[-1] for row in voted.groupBy(*names).count().collect()}
-    good, table = estimate(patterns)
+    # Without documents any estimate will do.
+    good, table = estimate(patterns or {(1,) * len(names): 1})
     odds = F.lit(math.log(good / (1 - good)))
     for name, row in zip(names, table, strict=True):
         odds = odds + F.when(F.col(name) == 1, math.log(row[1][0] / row[1][1])).when(

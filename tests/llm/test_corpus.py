@@ -110,6 +110,7 @@ def test_quality_rules_count_and_judge(docs):
         docs.union(docs.select(F.lit(20), F.lit(junk), "lang", "source", "size", "n_removed").limit(1))).collect()}
     assert rows[20].base_failed and not rows[20].kept and rows[20].n_repeat_words == 300
     assert rows[3].n_words == 0 and rows[3].base_failed and rows[6].kept
+    assert quality_rules.judge_quality(docs.where("false")).count() == 0
 
 
 def test_classifier_learns(spark):
