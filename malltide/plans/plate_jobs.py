@@ -106,7 +106,7 @@ def run_plate_enrichment(
 # ---------------------------------------------------------------- jobs over a data folder
 
 
-def _sources_of(reads: DataFrame) -> dict[str, Callable[[], DataFrame]]:
+def sources_of(reads: DataFrame) -> dict[str, Callable[[], DataFrame]]:
     names = [r[0] for r in reads.select("ds_origem").distinct().collect()]
     return {n: (lambda n=n: reads.where(F.col("ds_origem") == n)) for n in sorted(names)}
 
@@ -119,7 +119,7 @@ def plate_intake_at(spark, root, as_of: datetime = pl.DEFAULT_INTAKE_AT):
     t = Tables(spark, root)
     store = TableStore(spark, work_dir(spark, "plate-intake"))
     seed_queue(store, t.plate_queue)
-    return run_plate_intake(spark, store, _sources_of(t.plate_reads), as_of).inserted
+    return run_plate_intake(spark, store, sources_of(t.plate_reads), as_of).inserted
 
 
 def plate_enrichment_at(spark, root, as_of: datetime = pl.DEFAULT_LOOKUP_AT):

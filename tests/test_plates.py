@@ -177,7 +177,7 @@ def test_plate_intake_job_is_idempotent(spark, sf001, scratch_dir):
     t = Tables(spark, sf001)
     store = TableStore(spark, scratch_dir)
     pj.seed_queue(store, t.plate_queue)
-    sources = pj._sources_of(t.plate_reads)
+    sources = pj.sources_of(t.plate_reads)
 
     def broken():
         raise RuntimeError("source down")
