@@ -15,9 +15,16 @@ RESPONSE_COLUMNS = [
 ]
 
 
-def landed(api: DataFrame, service: str) -> DataFrame:
-    """Responses of one service; rows equal except ``request_id`` count once."""
-    return api.where(F.col("service") == service).dropDuplicates(RESPONSE_COLUMNS)
+def answers_of(api: DataFrame, service: str) -> DataFrame:
+    """Responses of one service, with ``response``: a digest that equal responses share.
+
+    A response can land twice, with another ``request_id``. Jobs that count responses
+    read the fields that they need first and then drop repeats by this digest, so that
+    bodies are neither compared nor sent between executors. Jobs that take the latest
+    value per key need not drop anything.
+    """
+    return api.where(F.col("service") == service).withColumn(
+        "response", F.sha2(F.to_json(F.struct(*RESPONSE_COLUMNS)), 256))
 
 
 def attempt_order() -> Column:

@@ -20,7 +20,7 @@ from malltide.session import checkpointed
 
 from malltide.functions.plates import queue_key, usable_queue_key, valid_plate, display_plate
 from malltide.functions.values import clean_year, json_text, json_type
-from malltide.operators.responses import first_decisive, landed
+from malltide.operators.responses import answers_of, first_decisive
 
 QUEUE_COLUMNS = ["ds_placa", "ds_status", "ds_motivo_erro", "nr_tentativas", "dt_coleta",
                  "dt_insercao"]
@@ -203,18 +203,39 @@ def _get_decision(status: Column, body: Column) -> tuple[Column, Column]:
     return outcome, reason
 
 
+def lookup_answers(api: DataFrame) -> DataFrame:
+    """Lookup responses, each once, with what they decide and tell about the vehicle instead of their body."""
+    doc = F.try_parse_json("body")
+    posted = F.col("endpoint") == "plate_post"
+    (post_outcome, post_reason), (get_outcome, get_reason) = (
+        decision(F.col("http_status"), F.col("body")) for decision in (_post_decision, _get_decision))
+    colour = F.upper(json_text(doc, "$.data.cor"))
+    answer = F.struct(
+        F.when(posted, post_outcome).otherwise(get_outcome).alias("outcome"),
+        F.when(posted, post_reason).otherwise(get_reason).alias("reason"),
+        json_text(doc, "$.data.marca").alias("ds_marca"),
+        json_text(doc, "$.data.modelo").alias("ds_modelo"),
+        clean_year(doc, "$.data.anoFabricacao").alias("nr_ano_fabricacao"),
+        clean_year(doc, "$.data.anoModelo").alias("nr_ano_modelo"),
+        F.when(colour != "", colour).alias("ds_cor"),
+        F.col("requested_at").alias("dt_coleta_api"),
+    )
+    # Spread by plate once: dropping repeats and walking a plate's attempts both use it.
+    return (answers_of(api, "plates")
+            .select("request_key", "response", "endpoint", "attempt", "http_status", "requested_at", "request_id", answer.alias("answer"))
+            .repartition("request_key").dropDuplicates(["request_key", "response"]))
+
+
 def plate_lookups(api: DataFrame) -> DataFrame:
-    """Per plate key: the deciding POST and GET responses (struct columns, may be null)."""
-    rows = landed(api, "plates")
-    response = F.struct("http_status", "body", "requested_at")
-    return first_decisive(rows, "request_key", {"post": "plate_post", "get": "plate_get"},
-                          MAX_ATTEMPTS, response).withColumnRenamed("request_key", "ds_placa")
+    """Per plate key: the deciding POST and GET answers (struct columns, may be null)."""
+    return first_decisive(lookup_answers(api), "request_key", {"post": "plate_post", "get": "plate_get"},
+                          MAX_ATTEMPTS, F.col("answer")).withColumnRenamed("request_key", "ds_placa")
 
 
 def classify_lookups(lookups: DataFrame) -> DataFrame:
-    """Status (S, I, E) and reason per plate from its deciding responses."""
-    post_outcome, post_reason = _post_decision(F.col("post.http_status"), F.col("post.body"))
-    get_outcome, get_reason = _get_decision(F.col("get.http_status"), F.col("get.body"))
+    """Status (S, I, E) and reason per plate from its deciding answers."""
+    post_outcome, post_reason = F.col("post.outcome"), F.col("post.reason")
+    get_outcome, get_reason = F.col("get.outcome"), F.col("get.reason")
     bad_format = valid_plate(F.col("ds_placa")).isNull()
     status = (
         F.when(bad_format, F.lit("I"))
@@ -243,17 +264,8 @@ def plate_lookup_outcomes(api: DataFrame) -> DataFrame:
 def vehicle_detail_rows(api: DataFrame) -> DataFrame:
     """Make, model, years and colour of every plate whose lookup succeeded."""
     ok = classify_lookups(plate_lookups(api)).where(F.col("ds_status") == "S")
-    doc = F.try_parse_json(F.col("get.body"))
-    colour = F.upper(json_text(doc, "$.data.cor"))
-    return ok.select(
-        "ds_placa",
-        json_text(doc, "$.data.marca").alias("ds_marca"),
-        json_text(doc, "$.data.modelo").alias("ds_modelo"),
-        clean_year(doc, "$.data.anoFabricacao").alias("nr_ano_fabricacao"),
-        clean_year(doc, "$.data.anoModelo").alias("nr_ano_modelo"),
-        F.when(colour != "", colour).alias("ds_cor"),
-        F.col("get.requested_at").alias("dt_coleta_api"),
-    )
+    return ok.select("ds_placa", *[f"get.{name}" for name in (
+        "ds_marca", "ds_modelo", "nr_ano_fabricacao", "nr_ano_modelo", "ds_cor", "dt_coleta_api")])
 
 
 def enrichment_outcome_counts(api: DataFrame) -> DataFrame:
@@ -348,7 +360,7 @@ def plate_enrichment(queue: DataFrame, api: DataFrame,
                      as_of: datetime = DEFAULT_LOOKUP_AT) -> DataFrame:
     """Claim every pending plate that has landed responses and settle it in one step."""
     outcomes = plate_lookup_outcomes(api)
-    answered = landed(api, "plates").select(F.col("request_key").alias("ds_placa")).distinct()
+    answered = api.where("service = 'plates'").select(F.col("request_key").alias("ds_placa")).distinct()
     claimed = queue.where(F.col("ds_status").isin(*CLAIMABLE)).select("ds_placa") \
         .join(answered, "ds_placa", "left_semi")
     # After the claim every claimed plate is P and has an outcome; rows left in

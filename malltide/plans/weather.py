@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from malltide.functions.values import is_json_number, json_type
-from malltide.operators.responses import landed
+from malltide.operators.responses import answers_of
 from malltide.sinks.tablestore import TableStore
 
 # Fields each forecast element must carry, by kind.
@@ -69,8 +69,8 @@ def _element_ok(e: Column) -> Column:
 
 
 def weather_documents(api: DataFrame) -> DataFrame:
-    """Weather responses (each landed once) with a rejection reason, null when valid."""
-    rows = landed(api, "weather")
+    """Weather responses with a rejection reason, null when valid."""
+    rows = answers_of(api, "weather")
     doc = F.try_parse_json("body")
     valid_key = F.coalesce(
         (json_type(doc, "$.valid_key") == "BOOLEAN") & F.try_variant_get(doc, "$.valid_key", "boolean"),
@@ -89,7 +89,7 @@ def weather_documents(api: DataFrame) -> DataFrame:
               F.lit("invalid_key"))
         .when(~schema_ok, F.lit("schema"))
     )
-    return rows.select("request_key", "requested_at", "body", reason.alias("reason"))
+    return rows.select("response", "request_key", "requested_at", "body", reason.alias("reason"))
 
 
 def rejects_of(docs: DataFrame) -> DataFrame:
@@ -107,10 +107,10 @@ def _coordinate(doc: Column, primary: str, fallback: str) -> Column:
 
 
 def forecast_rows(docs: DataFrame, first_only: bool = False) -> DataFrame:
-    """Flatten valid documents into one row per forecast element (or the first only)."""
+    """Flatten valid documents into one row per forecast element (or the first only); a document landed twice counts once."""
     doc = F.try_parse_json("body")
     base = docs.select(
-        "request_key", "requested_at", doc.alias("doc"),
+        "response", "request_key", "requested_at", doc.alias("doc"),
         F.posexplode(F.try_variant_get(doc, "$.results.forecast", "array<variant>")).alias("pos", "e"))
     if first_only:
         base = base.where(F.col("pos") == 0)
@@ -121,7 +121,7 @@ def forecast_rows(docs: DataFrame, first_only: bool = False) -> DataFrame:
         return F.try_variant_get(v, path, "double").try_cast("int")
 
     rows = base.select(
-        F.col("request_key").try_cast("int").alias("id_cidade"),
+        "response", "pos", F.col("request_key").try_cast("int").alias("id_cidade"),
         _coordinate(d, "latitude", "lat").alias("nr_latitude"),
         _coordinate(d, "longitude", "lon").alias("nr_longitude"),
         F.try_variant_get(d, "$.results.temp", "double").alias("nr_temperatura_atual"),
@@ -145,7 +145,7 @@ def forecast_rows(docs: DataFrame, first_only: bool = False) -> DataFrame:
         F.col("requested_at").alias("dt_coleta_api"),
     )
     # An element whose full date is not a real date is dropped on its own.
-    return rows.where(F.col("dt_previsao").isNotNull())
+    return rows.where(F.col("dt_previsao").isNotNull()).dropDuplicates(["response", "pos"]).drop("response", "pos")
 
 
 def valid_documents(api: DataFrame) -> DataFrame:
