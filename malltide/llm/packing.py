@@ -2,15 +2,16 @@
 
 Pieces are dealt at random into groups of a few thousand. Each group is packed
 by itself, longest pieces first, each into the fullest sequence that still has
-room (best-fit decreasing). A group leaves about one sequence partly filled, so
-the result is close to what one packer would reach for all.
+room (best-fit decreasing). The pieces of sequences that stay partly filled meet
+those of other groups in a further round, so the result is close to what one packer
+would reach for all.
 """
 
 from __future__ import annotations
 
 import os
 import zlib
-from functools import lru_cache
+from functools import lru_cache, reduce
 from itertools import chain
 
 import numpy as np
@@ -24,6 +25,9 @@ from malltide.sources.tables import read_table
 MAX_TOKENS = 4096
 END_ID = 1
 GROUP_PIECES = 4096
+#: Sequences with more room than this share go to a further round; after so many rounds they stay as they are.
+LOOSE_SHARE = 1 / 16
+ROUNDS = 3
 #: Words whose ids a worker remembers, and the longest of them in characters.
 KNOWN_WORDS = 200_000
 KNOWN_LENGTH = 40
@@ -41,7 +45,6 @@ class WordIds(dict):
 
         super().__init__()
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.tokenizer.encode_special_tokens = True
 
     def __missing__(self, word: str) -> bytes:
         if len(self) >= KNOWN_WORDS:
@@ -145,6 +148,40 @@ def best_fit(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray
     return sequences, offsets
 
 
+def group_packer(number: int, capacity: int):
+    """What packs one group of pieces in round ``number``."""
+
+    def pack(key, rows):
+        lengths = rows["length"].to_numpy()
+        sequences, offsets = best_fit(lengths, capacity)
+        room = capacity - np.bincount(sequences, weights=lengths)
+        return rows.drop(columns="dealt_to").assign(
+            sequence_id=(number << 56) + (int(key[0]) << 24) + sequences, offset=offsets,
+            loose=room[sequences] > capacity * LOOSE_SHARE)
+
+    return pack
+
+
+def pack_pieces(pieces: DataFrame, capacity: int, group_pieces: int = GROUP_PIECES) -> DataFrame:
+    """``pieces`` with sequence_id and offset, in sequences of up to ``capacity``.
+
+    Needs doc_id, piece, length and ids_crc32. No group has many more than
+    ``group_pieces`` pieces, however many there are.
+    """
+    placed = pieces.schema.add("sequence_id", "long").add("offset", "long").add("loose", "boolean")
+    done, rest = [], pieces
+    for number in range(ROUNDS):
+        groups = max(1, -(-rest.count() // group_pieces))
+
+        dealt = rest.withColumn("dealt_to", F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32", F.lit(number)), F.lit(groups)))
+        packed = dealt.groupBy("dealt_to").applyInPandas(group_packer(number, capacity), placed)
+        if groups == 1 or number == ROUNDS - 1:
+            return reduce(DataFrame.unionByName, done, packed.drop("loose"))
+        packed = stored(packed, "packed-pieces")
+        done.append(packed.where("NOT loose").drop("loose"))
+        rest = packed.where("loose").select(pieces.columns)
+
+
 def pack_documents(docs: DataFrame, tokenizer_path: str, max_tokens: int = MAX_TOKENS, with_ids: bool = False) -> DataFrame:
     """One row per piece of a document, with its place in a sequence.
 
@@ -153,6 +190,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, max_tokens: int = MAX_T
     the ids as little-endian 32-bit numbers), sequence_id and offset, and with
     ``with_ids`` the ids themselves; other columns are left out. Null and empty
     texts have the end id only. Rows that repeat a doc_id are documents of their own.
+    The tokenizer's special tokens count as such where a text spells them out.
     """
     with open(tokenizer_path, encoding="utf-8") as file:
         tokenizer_json = file.read()
@@ -163,18 +201,9 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, max_tokens: int = MAX_T
     if with_ids:
         cut = cut.withColumn("row", F.monotonically_increasing_id())
     pieces = stored(cut, "pieces")
-    groups = -(-pieces.count() // GROUP_PIECES)
-    dealt = pieces.withColumn("dealt_to", F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32"), F.lit(max(1, groups))))
     columns = [*pieces.drop("row", "ids").columns, *["ids"] * with_ids, "sequence_id", "offset"]
     # Ids are far larger than lengths, so they stay out of the groups and meet their places afterwards.
-    sized = dealt.drop("ids")
-    placed = sized.drop("dealt_to").schema.add("sequence_id", "long").add("offset", "long")
-
-    def pack(key, rows):
-        sequences, offsets = best_fit(rows["length"].to_numpy(), max_tokens)
-        return rows.drop(columns="dealt_to").assign(sequence_id=(int(key[0]) << 32) + sequences, offset=offsets)
-
-    packed = sized.groupBy("dealt_to").applyInPandas(pack, placed)
+    packed = pack_pieces(pieces.drop("ids"), max_tokens)
     return (packed.join(pieces.select("row", "ids"), "row") if with_ids else packed).select(columns)
 
 

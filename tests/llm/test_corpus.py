@@ -9,6 +9,7 @@ import re
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from malltide.llm import (
@@ -202,10 +203,13 @@ def test_near_vectors_link(spark):
 
 def test_packing_places_every_token(docs):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    # A made-up text that spells out special tokens.
+    spelled = docs.where("doc_id = 0").withColumns({"doc_id": F.lit(7000), "text": F.lit("one<|endoftext|>two, <|startoftext|>.\n<|endoftext")})
+    docs = docs.unionByName(spelled)
     rows = packing.pack_documents(docs, path, max_tokens=512, with_ids=True).collect()
-    known = packing.WordIds(open(path, encoding="utf-8").read())
-    for doc in docs.where("doc_id < 8").collect():
-        ids = known.tokenizer.encode(doc.text or "", add_special_tokens=False).ids + [packing.END_ID]
+    known, tokenizer = packing.WordIds, Tokenizer.from_file(path)
+    for doc in docs.where("doc_id < 8 OR doc_id = 7000").collect():
+        ids = tokenizer.encode(doc.text or "", add_special_tokens=False).ids + [packing.END_ID]
         own = sorted((r for r in rows if r.doc_id == doc.doc_id), key=lambda r: r.piece)
         assert b"".join(r.ids for r in own) == known.as_bytes(ids) and [r.start for r in own] == list(range(0, len(ids), 512))
     for _, group in itertools.groupby(sorted(rows, key=lambda r: (r.sequence_id, r.offset)), key=lambda r: r.sequence_id):
@@ -216,6 +220,20 @@ def test_packing_places_every_token(docs):
         assert at <= 512
 
 
+def test_groups_leave_no_half_empty_sequences(spark):
+    rng = np.random.default_rng(2)
+    lengths = [int(n) for n in rng.integers(1, 30, 3000)]
+    pieces = spark.createDataFrame([(i, 0, n, i) for i, n in enumerate(lengths)], "doc_id long, piece int, length long, ids_crc32 long")
+    rows = packing.pack_pieces(pieces, 100, group_pieces=50).collect()
+    assert sorted(r.doc_id for r in rows) == list(range(3000))
+    filled = {}
+    for r in sorted(rows, key=lambda r: (r.sequence_id, r.offset)):
+        assert filled.get(r.sequence_id, 0) == r.offset
+        filled[r.sequence_id] = r.offset + r.length
+    assert max(filled.values()) <= 100 and len(filled) <= -(-sum(lengths) // 100) + 2
+    assert packing.pack_pieces(pieces.where("false"), 100).count() == 0
+
+
 def test_best_fit_takes_the_tightest_room():
     rng = np.random.default_rng(1)
     lengths = rng.integers(1, 101, 500)
