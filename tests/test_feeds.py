@@ -368,3 +368,11 @@ def test_footfall_upsert_rewrites_only_restated_days(spark, sf001, scratch_dir):
     # Creation times were set on insert and kept on update.
     assert {r[0] for r in second.table.select("dt_criacao").distinct().collect()} == \
         {datetime(2025, 6, 15, 0, 1)}
+
+
+def test_items_are_parsed_once(spark):
+    api = spark.createDataFrame([], "service string, endpoint string, request_key string, attempt int, page_offset int, "
+                                    "http_status int, body string, request_params string, requested_at timestamp_ntz")
+    items = ff.counter_items(api).where("dt_fluxo IS NOT NULL")
+    plan = items._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("$.created_at") == 1 and plan.count("parseJson") == 1
