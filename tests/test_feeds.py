@@ -8,6 +8,7 @@ from datetime import datetime, timedelta
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 from malltide.plans import footfall as ff
 from malltide.plans import weather as wx
@@ -376,3 +377,11 @@ def test_items_are_parsed_once(spark):
     items = ff.counter_items(api).where("dt_fluxo IS NOT NULL")
     plan = items._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("$.created_at") == 1 and plan.count("parseJson") == 1
+
+
+def test_footfall_vs_sales_reads_footfall_once(spark):
+    by_mall = spark.range(3).select(F.lit("PVT").alias("ds_sigla"), F.date_from_unix_date(F.col("id").cast("int")).alias("dia"),
+                                    F.col("id").alias("entradas"))
+    sales = spark.createDataFrame([], "id_shopping string, dt_venda date, vl_informado_lojista decimal(15,2)")
+    plan = ff.footfall_vs_sales(by_mall, sales)._jdf.queryExecution().analyzed().toString()
+    assert plan.count("Range (") == 1
