@@ -34,9 +34,8 @@ def window_of(day: date, days_back: int, first: date | None = None, last: date |
     return start.date(), end.date()
 
 
-def window_changes(items: DataFrame, day: date, window: tuple[date, date]) -> DataFrame:
-    """Hours in the window that were fetched on ``day``, beside what earlier days' fetches gave."""
-    inside = items.where(F.to_date("dt_fluxo").between(*map(F.lit, window)))
+def window_changes(inside: DataFrame, day: date) -> DataFrame:
+    """Hours fetched on ``day``, beside what earlier days' fetches gave, from the items in the window."""
     fetched = F.to_date("requested_at")
     fresh = ff.footfall_from_items(inside.where(fetched == F.lit(day)))
     before = ff.footfall_from_items(inside.where(fetched < F.lit(day))).select(
@@ -53,9 +52,12 @@ def run_footfall_window(store: TableStore, api: DataFrame, day: date = DEFAULT_D
     Hours outside the window stay as they are, and so do hours that a later day has
     fetched again: repeating an old run never brings back old counts.
     """
-    items = checkpointed(ff.counter_items(api).where(F.col("dt_fluxo").isNotNull()))
-    changes = checkpointed(window_changes(items, day, window_of(day, days_back, first, last)))
-    later = items.where(F.to_date("requested_at") > F.lit(day)).select(*ff.FOOTFALL_KEY).distinct()
+    window = window_of(day, days_back, first, last)
+    # Only the window's hours are stored and compared, however long the history of pages is.
+    inside = checkpointed(ff.counter_items(api).where(F.to_date("dt_fluxo").between(*map(F.lit, window)))
+                          .select(*ff.FOOTFALL_KEY, *COUNTS, "requested_at", "page_offset", "pos"))
+    changes = checkpointed(window_changes(inside, day))
+    later = inside.where(F.to_date("requested_at") > F.lit(day)).select(*ff.FOOTFALL_KEY).distinct()
     created = wall_time(datetime.combine(day, time()) + timedelta(days=1))
     ff.footfall_table(store).upsert(
         changes.join(later, ff.FOOTFALL_KEY, "left_anti").select(
