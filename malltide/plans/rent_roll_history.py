@@ -38,7 +38,11 @@ def reports_where(months: list[str], covers) -> Column:
 
 
 def monthly_in_reports(fact: DataFrame, day: str, amount: str, keys: list[str], months: list[str], malls) -> DataFrame:
-    """Sum of ``amount`` per report and ``keys``, over rows whose ``day`` is in the report's window."""
+    """Sum of ``amount`` per report and ``keys``, over rows whose ``day`` is in the report's window.
+
+    A unit's months are brought together before they are copied for each report that they
+    serve, so that the copies are summed where they are made.
+    """
     dated = F.date_format(day, "yyyyMM")
     first = next_month(months[0], 1 - WINDOW_MONTHS)
     start, end = (f"{m[:4]}-{m[4:]}-01" for m in (first, next_month(months[-1])))
@@ -46,7 +50,7 @@ def monthly_in_reports(fact: DataFrame, day: str, amount: str, keys: list[str],
                          & F.col("id_shopping").isin(list(malls))).groupBy(*keys, dated.alias("dated")).agg(F.sum(amount).alias("total"))
     earliest = {m: next_month(m, 1 - WINDOW_MONTHS) for m in months}
     starts = F.create_map(*[F.lit(x) for pair in earliest.items() for x in pair])
-    served = monthly.select(*keys, "total", reports_where(
+    served = monthly.repartition(*rr.UNIT_KEY).select(*keys, "total", reports_where(
         months, lambda month, _: (F.col("dated") <= month) & (F.col("dated") >= starts[month])))
     return served.groupBy(REPORT, *keys).agg(F.sum("total").cast("decimal(25,2)").alias("total"))
 

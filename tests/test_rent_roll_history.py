@@ -40,3 +40,12 @@ def test_months():
     assert rh.months_between("202311", "202402") == ["202311", "202312", "202401", "202402"]
     assert rh.months_between("202402", "202401") == []
     assert rh.next_month("202401", -11) == "202302"
+
+
+def test_copies_for_reports_stay_where_they_are_made(spark):
+    sales = spark.createDataFrame([], "id_shopping string, id_contrato string, id_luc string, dt_competencia string, "
+                                      "dt_venda date, vl_informado_lojista decimal(15,2)")
+    served = rh.monthly_in_reports(sales, "dt_venda", "vl_informado_lojista", [*rr.UNIT_KEY, "dt_competencia"],
+                                   ["202411", "202412"], rr.ALLOWED_MALLS)
+    plan = served._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(id_shopping" in plan and f"hashpartitioning({rh.REPORT}" not in plan
