@@ -12,10 +12,10 @@ import json
 import os
 import re
 from collections import Counter
-from collections.abc import Mapping
+from collections.abc import Iterable
 from functools import lru_cache
-from itertools import accumulate, count
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -55,8 +55,10 @@ class TwoTokenizers:
         self.a = tiktoken.Encoding("a", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
         self.bytes_a = {i: token for token, i in ranks.items()}
         self.b = SentencePieceProcessor(model_proto=pieces_model)
-        self.bytes_b = dict(enumerate(map(self.piece_bytes, map(self.b.id_to_piece, range(self.b.get_piece_size())))))
-        self.sizes_a, self.sizes_b = ({i: len(token) for i, token in t.items()} for t in (self.bytes_a, self.bytes_b))
+        self.bytes_b = [*map(self.piece_bytes, map(self.b.id_to_piece, range(self.b.get_piece_size())))]
+        self.sizes_a = np.zeros(max(self.bytes_a) + 1, np.int64)
+        self.sizes_a[[*self.bytes_a]] = [*map(len, self.bytes_a.values())]
+        self.sizes_b = np.array([*map(len, self.bytes_b)])
 
     @staticmethod
     def piece_bytes(piece: str) -> bytes:
@@ -64,46 +66,71 @@ class TwoTokenizers:
             return bytes([int(piece[3:5], 16)])
         return piece.replace("▁", " ").encode()
 
-    def encode(self, text: str) -> tuple[Ids, Ids]:
+    def encode(self, text: str) -> tuple[list[int], list[int]]:
         """Ids of both tokenizers; none if either list does not spell a space and the text."""
         if not text:
-            return (), ()
+            return [], []
         whole = b" " + text.encode()
         a, b = self.a.encode_ordinary(" " + text), self.b.encode(text)
-        same = b"".join(map(self.bytes_a.__getitem__, a)) == whole == b"".join(map(self.bytes_b.__getitem__, b))
-        return (tuple(a), tuple(b)) if same else ((), ())
-
-    def groups(self, a: Ids, b: Ids) -> list[tuple[Ids, Ids]]:
-        """Both lists, cut where tokens of both end."""
-        after_a = dict(zip(accumulate(map(self.sizes_a.__getitem__, a)), count(1)))
-        after_b = dict(zip(accumulate(map(self.sizes_b.__getitem__, b)), count(1)))
-        ends = sorted(after_a.keys() & after_b.keys())
-
-        stops_a, stops_b = ([0, *map(after.__getitem__, ends)] for after in (after_a, after_b))
-        return [(a[i:j], b[k:m]) for i, j, k, m in zip(stops_a, stops_a[1:], stops_b, stops_b[1:], strict=False)]
-
-
-def links_of(groups: Mapping[tuple[Ids, Ids], int]) -> dict[tuple[int, int], int]:
-    """How often each id pair is linked, from the number of times that each group occurs.
+        same = self.a.decode_bytes(a) == whole == b"".join(map(self.bytes_b.__getitem__, b))
+        return (a, b) if same else ([], [])
+
+    def align(self, text: str) -> tuple[tuple[int, int, int], str, dict[int, int]]:
+        """Numbers of tokens and groups, the groups as text, and how often each id pair is linked.
+
+        Groups end where tokens of both lists end. Most have one token of each. A pair
+        of ids is one number here: a in the upper half of its bits, b in the lower.
+        """
+        a, b = self.encode(text)
+        if not a:
+            return (0, 0, 0), "", {}
+        ids_a, ids_b = np.array(a), np.array(b)
+        ends_a, ends_b = self.sizes_a[ids_a].cumsum(), self.sizes_b[ids_b].cumsum()
+        is_end = np.zeros(ends_a[-1] + 1, bool)
+        is_end[ends_b] = True
+        last_a = np.flatnonzero(is_end[ends_a])
+        last_b = ends_b.searchsorted(ends_a[last_a])
+        first_a, first_b = (np.append(0, last[:-1] + 1) for last in (last_a, last_b))
+
+        groups = ids_a[last_a] << 32 | ids_b[last_b]
+        longer = np.flatnonzero((first_a < last_a) | (first_b < last_b))
+        # Longer groups are numbered downwards from -1.
+        numbers: dict[tuple[Ids, Ids], int] = {}
+        groups[longer] = [
+            numbers.setdefault((tuple(a[i:j + 1]), tuple(b[k:m + 1])), -1 - len(numbers))
+            for i, j, k, m in zip(*(places[longer].tolist() for places in (first_a, last_a, first_b, last_b)), strict=True)]
+
+        distinct, place, times = np.unique(groups, return_inverse=True, return_counts=True)
+        few = len(numbers)
+        single, often = distinct[few:], times[few:].tolist()
+        names = [as_text(*group) for group in reversed(numbers)]
+        names += map("%d|%d".__mod__, zip((single >> 32).tolist(), (single & 0xFFFFFFFF).tolist(), strict=True))
+        links = dict(zip(single.tolist(), often, strict=True))
+        add_links(links, zip(reversed(numbers), times[:few].tolist(), strict=True))
+        return (len(a), len(b), len(groups)), ";".join(map(names.__getitem__, place.tolist())), links
+
+
+def add_links(links: dict[int, int], groups: Iterable[tuple[tuple[Ids, Ids], int]]) -> None:
+    """Add the id pairs of groups, each with the number of times that it occurs, to ``links``.
 
     Long groups are counted by their distinct ids.
     """
-    links: dict[tuple[int, int], int] = {}
-    for (a, b), times in groups.items():
-        if len(a) == len(b) == 1:
-            pair = a[0], b[0]
-            links[pair] = links.get(pair, 0) + times
+    for (a, b), times in groups:
+        if len(a) * len(b) < 50:
+            for x in a:
+                for y in b:
+                    pair = x << 32 | y
+                    links[pair] = links.get(pair, 0) + times
         else:
-            in_a, in_b = ({i: ids.count(i) for i in ids} if len(ids) < 9 else Counter(ids) for ids in (a, b))
-            for x, n in in_a.items():
-                for y, m in in_b.items():
-                    links[x, y] = links.get((x, y), 0) + n * m * times
-    return links
+            in_b = Counter(b).items()
+            for x, n in Counter(a).items():
+                for y, m in in_b:
+                    pair = x << 32 | y
+                    links[pair] = links.get(pair, 0) + n * m * times
 
 
-def as_text(group: tuple[Ids, Ids]) -> str:
-    a, b = group
-    return f"{a[0]}|{b[0]}" if len(a) == len(b) == 1 else f"{','.join(map(str, a))}|{','.join(map(str, b))}"
+def as_text(a: Ids, b: Ids) -> str:
+    return f"{','.join(map(str, a))}|{','.join(map(str, b))}"
 
 
 @lru_cache(maxsize=1)
@@ -131,20 +158,18 @@ def align_tokens(docs: DataFrame, byte_level_path: str, pieces_path: str) -> Dat
         import pyarrow as pa
 
         tokenizers = _worker_tokenizers(byte_level_json, pieces_model)
-        sizes, written, ends, links = [], [], [0], ([], [], [])
+        sizes, written, ends, linked, often = [], [], [0], [], []
         for text in texts.to_pylist():
-            a, b = tokenizers.encode(text or "")
-            groups = tokenizers.groups(a, b)
-            found = Counter(groups)
-            written.append(";".join(map({group: as_text(group) for group in found}.__getitem__, groups)))
-            sizes.append((len(a), len(b), len(groups)))
-            for (x, y), times in links_of(found).items():
-                links[0].append(x)
-                links[1].append(y)
-                links[2].append(times)
-            ends.append(len(links[0]))
+            size, groups, links = tokenizers.align(text)
+            sizes.append(size)
+            written.append(groups)
+            linked.extend(links)
+            often.extend(links.values())
+            ends.append(len(linked))
+        numbers = np.array(linked, np.int64)
         pairs = pa.StructArray.from_arrays(
-            [pa.array(links[0], pa.int32()), pa.array(links[1], pa.int32()), pa.array(links[2], pa.int64())], ["a", "b", "times"])
+            [pa.array(numbers >> 32, pa.int32()), pa.array(numbers & 0xFFFFFFFF, pa.int32()), pa.array(often, pa.int64())],
+            ["a", "b", "times"])
         counts = [pa.array([size[i] for size in sizes], pa.int64()) for i in range(3)]
         return pa.StructArray.from_arrays(
             [*counts, pa.array(written, pa.string()), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pairs)],
