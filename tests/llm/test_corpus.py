@@ -65,6 +65,12 @@ def test_passage_within_a_paragraph_stays_once(spark):
     assert plain in text[2] and len(text[3]) < len(text[2]) - len(plain) / 2
 
 
+def test_stretches_are_shuffled_once(docs):
+    """They are the bulk of what the search moves: one shuffle for them, one for those found, one for the texts."""
+    plan = line_dedup.remove_repeated_passages(docs)._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(r"Exchange hashpartitioning", plan)) == 3
+
+
 def test_chunks_join_to_the_text(spark):
     texts = ["", "\n", "a\n\nb\n", " A b.  C\n D. ", "\u4e00\u3002\u4e8c\u3002", prose(1, 300), "\n".join(prose(i, i % 30) for i in range(200))]
     df = spark.createDataFrame([(t,) for t in texts], "text string")
