@@ -71,6 +71,24 @@ def test_stretches_are_shuffled_once(docs):
     assert len(re.findall(r"Exchange hashpartitioning", plan)) == 3
 
 
+def test_stretches_are_the_shortest_passages_from_and_up_to_each_piece(spark):
+    rng = np.random.default_rng(5)
+    rows = [(i, i, [" " * bool(k) + "x" * int(n) for k, n in enumerate(rng.integers(0, most, 150))])
+            for i, most in enumerate([1, 2, 5, 30, 90, 250])] + [(6, 6, None), (7, 7, [""]), (8, 8, ["x" * 100]), (9, 9, ["x" * 99])]
+    found = line_dedup.stretches(spark.createDataFrame(rows, "uid long, place long, pieces array<string>"))
+    want = set()
+    for uid, _, pieces in rows:
+        sizes = [len(p) + (not p.startswith(" ")) for p in pieces or []]
+        for i in range(len(sizes)):
+            want |= {(uid, i, n) for n in range(1, len(sizes) - i + 1) if sum(sizes[i:i + n]) > 100 and (
+                sum(sizes[i:i + n - 1]) <= 100 or sum(sizes[i + 1:i + n]) <= 100)}
+    got = [(r.uid, r.at, r.n) for r in found.collect()]
+    assert len(got) == len(set(got)) and set(got) == want
+    # What is done for each stretch has to be compiled, which functions over lists are not.
+    above, _, _ = found._jdf.queryExecution().executedPlan().toString().partition("Generate explode(sequence")
+    assert "xxhash64" in above and "lambda" not in above
+
+
 def test_chunks_join_to_the_text(spark):
     texts = ["", "\n", "a\n\nb\n", " A b.  C\n D. ", "\u4e00\u3002\u4e8c\u3002", prose(1, 300), "\n".join(prose(i, i % 30) for i in range(200))]
     df = spark.createDataFrame([(t,) for t in texts], "text string")
